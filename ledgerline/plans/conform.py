@@ -11,33 +11,72 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import to_amount, to_integer, to_timestamp, truncate_to_second
+from ledgerline.functions import to_amount, to_integer, to_timestamp, truncate_to_second, try_amount, try_integer
 from ledgerline.operators.lines import stamp
 from ledgerline.schema import AMOUNT_COLUMNS, INTEGER_COLUMNS, LOAD_COLUMNS, LOAD_SCHEMA
 
+_TYPES = {f.name: f.dataType for f in LOAD_SCHEMA.fields}
+ORDER_LOAD_COLUMNS: tuple[str, ...] = LOAD_COLUMNS[:LOAD_COLUMNS.index("order_item_id")]
+ITEM_LOAD_COLUMNS: tuple[str, ...] = LOAD_COLUMNS[LOAD_COLUMNS.index("order_item_id"):LOAD_COLUMNS.index("product_categories")]
+
+
+def typed_column(name: str, tolerant: bool = False) -> Column:
+    """The load column ``name`` computed from the raw extract's columns.
+
+    ``tolerant`` reads malformed numbers as NULL instead of failing: reports
+    use it, because Catalyst may evaluate a pushed-down filter on a typed
+    column for attribute rows a later join discards.
+    """
+    if tolerant and name in AMOUNT_COLUMNS:
+        return try_amount(name).alias(name)
+    if tolerant and name in INTEGER_COLUMNS:
+        return try_integer(name).alias(name)
+    if name == "order_id":
+        expr = F.col("id")
+    elif name == "post_date":
+        expr = truncate_to_second("post_date")
+    elif name in AMOUNT_COLUMNS:
+        expr = to_amount(name)
+    elif name in INTEGER_COLUMNS:
+        expr = to_integer(name)
+    elif name == "paid_date":
+        expr = to_timestamp(name)
+    else:
+        expr = F.col(name)
+    return expr.cast(_TYPES[name]).alias(name)
+
 
 def conform_order_lines(extract: DataFrame, env: str, batched_at: dt.datetime) -> DataFrame:
     """The load schema's 39 columns, in order, from raw extract rows."""
-    types = {f.name: f.dataType for f in LOAD_SCHEMA.fields}
-    exprs = {}
-    for name in LOAD_COLUMNS:
-        if name in ("_env", "_batched_at"):
-            continue
-        if name == "order_id":
-            expr = F.col("id")
-        elif name == "post_date":
-            expr = truncate_to_second("post_date")
-        elif name in AMOUNT_COLUMNS:
-            expr = to_amount(name)
-        elif name in INTEGER_COLUMNS:
-            expr = to_integer(name)
-        elif name == "paid_date":
-            expr = to_timestamp(name)
-        else:
-            expr = F.col(name)
-        exprs[name] = expr.cast(types[name]).alias(name)
-    typed = extract.select(*exprs.values())
+    typed = extract.select(*(typed_column(c) for c in LOAD_COLUMNS if c not in ("_env", "_batched_at")))
     return stamp(typed, env, batched_at).select(*LOAD_COLUMNS)
+
+
+def conform_orders(orders: DataFrame) -> DataFrame:
+    """Order-level load columns (order_id ... utm campaign) from pivoted order rows."""
+    return orders.select(*(typed_column(c) for c in ORDER_LOAD_COLUMNS))
+
+
+
+def conformed_lines_sql(extract_sql: str, env: str, batched_at: str) -> str:
+    """Reference SQL (DuckDB) casting raw extract rows the way the load does."""
+    def cast(c: str) -> str:
+        if c == "order_id":
+            return "id AS order_id"
+        if c == "post_date":
+            return "date_trunc('second', post_date) AS post_date"
+        if c in AMOUNT_COLUMNS:
+            return f"CAST(NULLIF(trim({c}), '') AS DECIMAL(38,9)) AS {c}"
+        if c in INTEGER_COLUMNS:
+            return f"CAST(NULLIF(trim({c}), '') AS BIGINT) AS {c}"
+        if c == "paid_date":
+            return f"CAST(NULLIF(trim({c}), '') AS TIMESTAMP) AS {c}"
+        if c == "_env":
+            return f"'{env}' AS _env"
+        if c == "_batched_at":
+            return f"TIMESTAMP '{batched_at}' AS _batched_at"
+        return c
+    return f"SELECT {', '.join(cast(c) for c in LOAD_COLUMNS)} FROM ({extract_sql}) raw"
