@@ -48,3 +48,21 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], version: str = VERSION_CO
     """Exactly one row per key: the newest version, ties broken deterministically."""
     numbered = number_versions(df, keys, version, first_tie, name=ROW_NUMBER)
     return numbered.where(F.col(ROW_NUMBER) == 1).drop(ROW_NUMBER)
+
+
+def version_order_sql(columns: Sequence[str], keys: Sequence[str], version: str = VERSION_COLUMN,
+                      first_tie: str = "product_categories") -> str:
+    """The same version order as an SQL ORDER BY list (for reference SQL)."""
+    rest = [c for c in columns if c not in keys and c not in (version, first_tie)]
+    return ", ".join([f"{version} DESC NULLS LAST", f"{first_tie} ASC NULLS LAST",
+                      *(f"{c} ASC NULLS LAST" for c in rest)])
+
+
+def latest_rows_sql(source_sql: str, columns: Sequence[str], keys: Sequence[str]) -> str:
+    """Reference SQL keeping the newest row per key of ``source_sql``."""
+    return f"""
+SELECT {", ".join(columns)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY {", ".join(keys)} ORDER BY {version_order_sql(columns, keys)}) AS rn
+  FROM ({source_sql}) src) ranked
+WHERE rn = 1
+"""

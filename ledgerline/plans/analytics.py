@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import format_month, normalized_text
+from ledgerline.plans.conform import HISTORY_LINES_SQL, ORDER_LOAD_COLUMNS
 from ledgerline.plans.orders import loaded_items, loaded_orders
 from ledgerline.sources.tables import ShopTables
 
@@ -99,3 +100,72 @@ def orders_by_country(orders: DataFrame) -> DataFrame:
     """Orders and value per (billing country, shipping country, currency), as stored."""
     return (orders.groupBy("_billing_country", "_shipping_country", "order_currency")
             .agg(F.count(F.lit(1)).alias("orders"), F.sum("order_total").alias("value")))
+
+
+# Reference SQL (DuckDB) of the reports over the whole order history, built on
+# the reference SQL of the conformed lines.
+_LINES = HISTORY_LINES_SQL
+_ORDERS = f"""SELECT DISTINCT {", ".join(ORDER_LOAD_COLUMNS)} FROM ({_LINES}) l"""
+_CUSTOMER_ORDERS = f"""SELECT *, lower(trim(_billing_email, ' ')) AS email FROM ({_ORDERS}) o
+WHERE _billing_email IS NOT NULL AND lower(trim(_billing_email, ' ')) <> ''"""
+
+ORDER_FACTS_SQL = f"""
+WITH items AS (SELECT DISTINCT order_id, order_item_id, order_item_type, _qty, _line_total FROM ({_LINES}) l)
+SELECT o.order_id, o.post_date, o.purchase_status, o.order_currency, o.order_total,
+  count(*) FILTER (WHERE i.order_item_type = 'line_item') AS n_items,
+  sum(i._qty) FILTER (WHERE i.order_item_type = 'line_item') AS qty,
+  sum(i._line_total) FILTER (WHERE i.order_item_type = 'line_item') AS lines_total,
+  count(*) FILTER (WHERE i.order_item_type <> 'line_item') AS n_other_items
+FROM ({_ORDERS}) o JOIN items i USING (order_id)
+GROUP BY o.order_id, o.post_date, o.purchase_status, o.order_currency, o.order_total
+"""
+
+DAILY_REVENUE_SQL = f"""
+SELECT CAST(post_date AS DATE) AS day, product_categories, sum(_line_total) AS revenue, sum(_qty) AS qty,
+  count(DISTINCT order_id) AS orders, count(DISTINCT order_item_id) AS items
+FROM ({_LINES}) l WHERE order_item_type = 'line_item' GROUP BY ALL
+"""
+
+CAMPAIGN_ATTRIBUTION_SQL = f"""
+SELECT lower(trim(_afl_wc_utm_utm_source, ' ')) AS source, lower(trim(_afl_wc_utm_utm_medium, ' ')) AS medium,
+  lower(trim(_afl_wc_utm_utm_campaign, ' ')) AS campaign, order_currency, count(*) AS orders,
+  sum(order_total) AS value
+FROM ({_ORDERS}) o GROUP BY ALL
+"""
+
+PAYMENT_METHOD_MIX_SQL = f"""
+SELECT strftime(post_date, '%Y-%m') AS month, payment_method, order_currency, count(*) AS orders,
+  sum(order_total) AS value
+FROM ({_ORDERS}) o GROUP BY ALL
+"""
+
+CUSTOMER_SUMMARY_SQL = f"""
+SELECT email, order_currency, count(*) AS orders, min(post_date) AS first_order_at,
+  max(post_date) AS last_order_at, sum(order_total) AS value
+FROM ({_CUSTOMER_ORDERS}) c GROUP BY ALL
+"""
+
+COHORT_RETENTION_SQL = f"""
+WITH active AS (SELECT DISTINCT email, year(post_date) * 12 + month(post_date) - 1 AS m FROM ({_CUSTOMER_ORDERS}) c),
+cohorts AS (SELECT email, min(m) AS c FROM active GROUP BY email)
+SELECT printf('%04d-%02d', c // 12, c % 12 + 1) AS cohort_month, CAST(m - c AS INTEGER) AS month_offset,
+  count(*) AS customers
+FROM active JOIN cohorts USING (email) GROUP BY ALL
+"""
+
+TOP_PRODUCTS_SQL = f"""
+WITH per_product AS (
+  SELECT strftime(post_date, '%Y-%m') AS month, _product_id, sum(_qty) AS qty
+  FROM (SELECT DISTINCT order_item_id, post_date, _product_id, _qty FROM ({_LINES}) l
+        WHERE order_item_type = 'line_item' AND _product_id IS NOT NULL) i
+  GROUP BY ALL),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY month ORDER BY qty DESC NULLS LAST, _product_id) AS INTEGER) AS rank
+  FROM per_product)
+SELECT month, rank, _product_id, qty FROM ranked WHERE rank <= 5
+"""
+
+ORDERS_BY_COUNTRY_SQL = f"""
+SELECT _billing_country, _shipping_country, order_currency, count(*) AS orders, sum(order_total) AS value
+FROM ({_ORDERS}) o GROUP BY ALL
+"""

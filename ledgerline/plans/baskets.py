@@ -62,3 +62,20 @@ def frequent_product_sets(tables: ShopTables, min_fraction: float = 0.01) -> Dat
     sets, n = frequent_itemsets(baskets(tables), min_fraction, basket="order_id", item="product_id")
     return sets.select(F.col("items").cast("array<bigint>").alias("products"), F.col("baskets").alias("orders"),
                        (F.col("baskets") / F.lit(float(max(n, 1)))).alias("support"))
+
+
+# Reference SQL (DuckDB) of the pair counts, over tables registered under their names.
+BASKETS_SQL = """
+SELECT DISTINCT i.order_id, TRY_CAST(a.pid AS BIGINT) AS product_id
+FROM order_items i JOIN posts p ON p.ID = i.order_id AND p.post_type = 'shop_order'
+JOIN (SELECT order_item_id, max(meta_value) FILTER (WHERE meta_key = '_product_id') AS pid
+      FROM order_itemmeta GROUP BY order_item_id) a USING (order_item_id)
+WHERE i.order_item_type = 'line_item' AND TRY_CAST(a.pid AS BIGINT) IS NOT NULL
+"""
+
+CO_PURCHASE_PAIRS_SQL = f"""
+WITH b AS ({BASKETS_SQL})
+SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders
+FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
+GROUP BY ALL HAVING count(*) >= 2
+"""

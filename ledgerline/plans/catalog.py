@@ -156,3 +156,105 @@ def coupon_usage(tables: ShopTables) -> DataFrame:
             .agg(F.countDistinct("order_id").alias("orders"), F.count(F.lit(1)).alias("uses"),
                  F.sum(to_amount("discount_amount")).alias("discount"),
                  F.min("post_date").alias("first_used_at"), F.max("post_date").alias("last_used_at")))
+
+
+# Reference SQL (DuckDB) of the reports above, over tables registered under their names.
+def _greatest(table: str, entity: str, keys: list[str]) -> str:
+    cols = ", ".join(f"max(meta_value) FILTER (WHERE meta_key = '{k}') AS {k}" for k in keys)
+    return f"SELECT {entity}, {cols} FROM {table} GROUP BY {entity}"
+
+
+def _num(col: str) -> str:
+    return f"CAST(NULLIF(trim({col}, ' '), '') AS DECIMAL(38,9))"
+
+
+REFUNDS_BY_ORDER_SQL = f"""
+WITH refunds AS (SELECT ID AS refund_id, post_parent AS order_id, post_date FROM posts
+                 WHERE post_type = 'shop_order_refund'),
+amounts AS ({_greatest("postmeta", "post_id", ["_refund_amount"])}),
+qty AS ({_greatest("order_itemmeta", "order_item_id", ["_qty"])}),
+returned AS (
+  SELECT i.order_id AS refund_id, -sum(CAST(NULLIF(trim(q._qty, ' '), '') AS BIGINT)) AS returned
+  FROM order_items i LEFT JOIN qty q USING (order_item_id)
+  WHERE i.order_item_type = 'line_item' GROUP BY i.order_id)
+SELECT r.order_id, count(*) AS n_refunds, sum({_num("a._refund_amount")}) AS refund_amount,
+  CAST(coalesce(sum(t.returned), 0) AS BIGINT) AS returned_qty, max(r.post_date) AS last_refund_at
+FROM refunds r LEFT JOIN amounts a ON a.post_id = r.refund_id LEFT JOIN returned t USING (refund_id)
+GROUP BY r.order_id
+"""
+
+ORDER_CHARGES_SQL = f"""
+WITH a AS ({_greatest("order_itemmeta", "order_item_id", ["_line_total", "cost", "discount_amount", "tax_amount"])})
+SELECT i.order_id,
+  sum({_num("a.cost")}) FILTER (WHERE i.order_item_type = 'shipping') AS shipping_cost,
+  sum({_num("a.tax_amount")}) FILTER (WHERE i.order_item_type = 'tax') AS tax,
+  sum({_num("a._line_total")}) FILTER (WHERE i.order_item_type = 'fee') AS fees,
+  sum({_num("a.discount_amount")}) FILTER (WHERE i.order_item_type = 'coupon') AS discount,
+  coalesce(list_sort(list(DISTINCT lower(trim(i.order_item_name, ' ')))
+    FILTER (WHERE i.order_item_type = 'coupon')), []) AS coupons
+FROM order_items i LEFT JOIN a USING (order_item_id)
+WHERE i.order_item_type IN ('shipping', 'tax', 'fee', 'coupon')
+GROUP BY i.order_id
+"""
+
+COUPON_USAGE_SQL = f"""
+WITH d AS ({_greatest("order_itemmeta", "order_item_id", ["discount_amount"])})
+SELECT lower(trim(i.order_item_name, ' ')) AS code, count(DISTINCT i.order_id) AS orders, count(*) AS uses,
+  sum({_num("d.discount_amount")}) AS discount, min(p.post_date) AS first_used_at, max(p.post_date) AS last_used_at
+FROM order_items i JOIN posts p ON p.ID = i.order_id AND p.post_type = 'shop_order'
+LEFT JOIN d USING (order_item_id)
+WHERE i.order_item_type = 'coupon'
+GROUP BY ALL
+"""
+
+PRODUCT_DIMENSION_SQL = f"""
+WITH a AS ({_greatest("postmeta", "post_id", ["_sku", "_price", "_stock_status"])}),
+links AS (
+  SELECT r.object_id, x.taxonomy, t.name FROM term_relationships r
+  JOIN term_taxonomy x USING (term_taxonomy_id) JOIN terms t ON t.term_id = x.term_id),
+agg AS (
+  SELECT object_id,
+    list_sort(list(DISTINCT name) FILTER (WHERE taxonomy = 'product_cat')) AS categories,
+    list_sort(list(DISTINCT name) FILTER (WHERE taxonomy = 'product_tag')) AS tags,
+    max(name) FILTER (WHERE taxonomy = 'product_type') AS product_type
+  FROM links GROUP BY object_id)
+SELECT p.ID AS product_id, p.post_title AS title, p.post_status AS status, a._sku AS sku,
+  {_num("a._price")} AS price, a._stock_status AS stock_status, g.product_type,
+  coalesce(g.categories, []) AS categories, coalesce(g.tags, []) AS tags
+FROM posts p LEFT JOIN a ON a.post_id = p.ID LEFT JOIN agg g ON g.object_id = p.ID
+WHERE p.post_type = 'product'
+"""
+
+CATEGORY_ANCESTORS_SQL = """
+WITH RECURSIVE cats AS (SELECT DISTINCT term_id, parent FROM term_taxonomy WHERE taxonomy = 'product_cat'),
+walk(term_id, ancestor, depth, path) AS (
+  SELECT DISTINCT term_id, term_id, 0, [term_id] FROM cats
+  UNION ALL
+  SELECT w.term_id, c.parent, w.depth + 1, list_append(w.path, c.parent)
+  FROM walk w JOIN cats c ON c.term_id = w.ancestor
+  WHERE c.parent IN (SELECT term_id FROM cats) AND NOT list_contains(w.path, c.parent))
+SELECT w.term_id, t.name, w.ancestor AS ancestor_term_id, a.name AS ancestor_name, CAST(min(w.depth) AS INTEGER) AS depth
+FROM walk w JOIN terms t ON t.term_id = w.term_id JOIN terms a ON a.term_id = w.ancestor
+GROUP BY w.term_id, t.name, w.ancestor, a.name
+"""
+
+CATEGORY_ROLLUP_SQL = f"""
+WITH anc AS ({CATEGORY_ANCESTORS_SQL}),
+roots AS (
+  SELECT a.term_id, a.ancestor_term_id AS root_term_id, a.ancestor_name AS root_name FROM anc a
+  WHERE a.depth = (SELECT max(depth) FROM anc b WHERE b.term_id = a.term_id)),
+product_roots AS (
+  SELECT DISTINCT r.object_id AS product_id, o.root_term_id, o.root_name
+  FROM term_relationships r JOIN term_taxonomy x USING (term_taxonomy_id) JOIN roots o ON o.term_id = x.term_id
+  WHERE x.taxonomy = 'product_cat'),
+a AS ({_greatest("order_itemmeta", "order_item_id", ["_product_id", "_qty", "_line_total"])}),
+lines AS (
+  SELECT i.order_item_id, year(p.post_date) AS year, TRY_CAST(a._product_id AS BIGINT) AS product_id,
+    CAST(NULLIF(trim(a._qty, ' '), '') AS BIGINT) AS qty, {_num("a._line_total")} AS revenue
+  FROM order_items i JOIN posts p ON p.ID = i.order_id AND p.post_type = 'shop_order'
+  LEFT JOIN a USING (order_item_id)
+  WHERE i.order_item_type = 'line_item')
+SELECT r.root_term_id, r.root_name, CAST(l.year AS INTEGER) AS year, count(*) AS lines, sum(l.revenue) AS revenue,
+  sum(l.qty) AS qty
+FROM lines l JOIN product_roots r USING (product_id) GROUP BY ALL
+"""

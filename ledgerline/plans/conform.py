@@ -80,3 +80,13 @@ def conformed_lines_sql(extract_sql: str, env: str, batched_at: str) -> str:
             return f"TIMESTAMP '{batched_at}' AS _batched_at"
         return c
     return f"SELECT {', '.join(cast(c) for c in LOAD_COLUMNS)} FROM ({extract_sql}) raw"
+
+
+def conformed_window_sql(start: str, end: str, env: str = "EN", batched_at: str = "2022-01-01 00:00:00") -> str:
+    """Reference SQL of the conformed order lines of orders dated in [start, end]."""
+    from ledgerline.plans.extract import extracted_lines_sql
+    return conformed_lines_sql(extracted_lines_sql(start, end), env, batched_at)
+
+
+ORDER_LINES_CONFORM_SQL = conformed_window_sql("2018-01-01", "2021-12-01")
+HISTORY_LINES_SQL = conformed_window_sql("2018-01-01", "2022-01-01")

@@ -147,15 +147,20 @@ WHERE m.meta_key = '_product_id'
 """
 
 
-def extracted_lines_sql(start: str, end: str) -> str:
-    """Reference SQL of the raw order lines of orders dated in [start, end] (midnight bounds)."""
+def extracted_lines_sql(start: str, end: str, bounds_are_sql: bool = False) -> str:
+    """Reference SQL of the raw order lines of orders dated in [start, end] (midnight bounds).
+
+    With ``bounds_are_sql`` the bounds are SQL expressions instead of date text.
+    """
+    if not bounds_are_sql:
+        start, end = f"TIMESTAMP '{start}'", f"TIMESTAMP '{end}'"
     return f"""
 SELECT o.*, i.order_item_id, i.order_item_name, i.order_item_type,
   i._product_id, i._variation_id, i._qty, i._line_total, c.name AS product_categories
 FROM ({ORDER_ATTRIBUTES_SQL}) o
 JOIN ({ITEM_ATTRIBUTES_SQL}) i ON i.order_id = o.id
 LEFT JOIN ({PRODUCT_CATEGORIES_SQL}) c ON c.meta_value = i._product_id
-WHERE o.post_date BETWEEN TIMESTAMP '{start}' AND TIMESTAMP '{end}'
+WHERE o.post_date BETWEEN {start} AND {end}
 """
 
 

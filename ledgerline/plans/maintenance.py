@@ -82,3 +82,24 @@ def snapshot_tables(spark: SparkSession, tables: ShopTables, path: str) -> DataF
 
 def load_columns(df: DataFrame) -> DataFrame:
     return df.select(*LOAD_COLUMNS)
+
+
+# Reference SQL (DuckDB) of what the maintenance jobs write, over tables registered under their names.
+ROUTED_ROWS_SQL = """
+SELECT _env, 'order_lines_' || _env AS table_name, count(*) AS rows_written FROM loaded_lines GROUP BY _env
+"""
+
+
+def exported_rows_sql(compacted_sql: str) -> str:
+    return f"SELECT _env, strftime(post_date, '%Y-%m') AS month, count(*) AS rows FROM ({compacted_sql}) c GROUP BY ALL"
+
+
+def erased_rows_sql(email: str) -> str:
+    cols = ", ".join(
+        f"CASE WHEN lower(trim(_billing_email, ' ')) = '{email.strip().lower()}' THEN NULL ELSE {c} END AS {c}"
+        if c in ADDRESS_KEYS else c for c in LOAD_COLUMNS)
+    return f"SELECT {cols} FROM loaded_lines"
+
+
+SNAPSHOT_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in SOURCE_SCHEMAS)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import format_day
-from ledgerline.operators.versions import latest_per_key
+from ledgerline.operators.versions import latest_per_key, latest_rows_sql, version_order_sql
 from ledgerline.schema import (
     ITEM_ATTRIBUTES,
     LOAD_COLUMNS,
@@ -217,3 +217,165 @@ def order_status_history(lines: DataFrame) -> DataFrame:
 def compact_lines(lines: DataFrame, keys=STORE_LINE_KEY) -> DataFrame:
     """The newest version of each line (see ``latest_per_key``)."""
     return latest_per_key(lines, list(keys))
+
+
+# Reference SQL (DuckDB) of the checks above, over tables registered under their names.
+_LOAD = ", ".join(LOAD_COLUMNS)
+_ORDER_KEYS_SQL = ", ".join(f"'{k}'" for k in ORDER_KEYS)
+_ITEM_KEYS_SQL = ", ".join(f"'{k}'" for k in ITEM_KEYS)
+
+LOADED_LINE_VERSIONS_SQL = f"""
+SELECT {_LOAD}, CAST(row_number() OVER (PARTITION BY _env, order_id, order_item_id
+  ORDER BY {version_order_sql(LOAD_COLUMNS, STORE_LINE_KEY)}) AS INTEGER) AS row_num
+FROM loaded_lines
+"""
+
+COMPACTED_LOADED_LINES_SQL = latest_rows_sql("SELECT * FROM loaded_lines", LOAD_COLUMNS, STORE_LINE_KEY)
+
+ORPHAN_ROWS_SQL = """
+SELECT 'postmeta' AS source_table, meta_id AS row_id, post_id AS parent_id, meta_key, meta_value
+FROM postmeta WHERE post_id NOT IN (SELECT ID FROM posts)
+UNION ALL
+SELECT 'order_itemmeta', meta_id, order_item_id, meta_key, meta_value
+FROM order_itemmeta WHERE order_item_id NOT IN (SELECT order_item_id FROM order_items)
+UNION ALL
+SELECT 'order_items', order_item_id, order_id, NULL, order_item_name
+FROM order_items WHERE order_id NOT IN (SELECT ID FROM posts)
+"""
+
+CONFLICTING_VALUES_SQL = f"""
+WITH rows AS (
+  SELECT 'postmeta' AS source_table, post_id AS entity_id, meta_key, meta_value FROM postmeta
+  WHERE meta_key IN ({_ORDER_KEYS_SQL})
+  UNION ALL
+  SELECT 'order_itemmeta', order_item_id, meta_key, meta_value FROM order_itemmeta
+  WHERE meta_key IN ({_ITEM_KEYS_SQL}))
+SELECT source_table, entity_id, meta_key, count(*) AS n_rows, count(DISTINCT meta_value) AS n_values,
+  max(meta_value) AS kept_value
+FROM rows GROUP BY source_table, entity_id, meta_key HAVING count(DISTINCT meta_value) >= 2
+"""
+
+KEY_PROFILE_SQL = """
+WITH rows AS (
+  SELECT 'postmeta' AS source_table, post_id AS entity_id, meta_key, meta_value FROM postmeta
+  UNION ALL
+  SELECT 'order_itemmeta', order_item_id, meta_key, meta_value FROM order_itemmeta),
+per_entity AS (
+  SELECT source_table, meta_key, entity_id, count(*) AS n FROM rows GROUP BY ALL)
+SELECT r.source_table, r.meta_key, count(*) AS n_rows, count(DISTINCT r.entity_id) AS n_entities,
+  count(*) FILTER (WHERE r.meta_value IS NULL) AS n_null, count(*) FILTER (WHERE r.meta_value = '') AS n_empty,
+  (SELECT max(n) FROM per_entity p WHERE p.source_table = r.source_table
+     AND p.meta_key IS NOT DISTINCT FROM r.meta_key) AS max_per_entity
+FROM rows r GROUP BY r.source_table, r.meta_key
+"""
+
+DROPOUTS_SQL = """
+SELECT 'order' AS kind, ID AS entity_id, ID AS order_id FROM posts
+WHERE post_type IN ('shop_order', 'shop_order_refund') AND ID NOT IN (SELECT post_id FROM postmeta)
+UNION ALL
+SELECT 'item', order_item_id, order_id FROM order_items
+WHERE order_item_id NOT IN (SELECT order_item_id FROM order_itemmeta)
+"""
+
+DUPLICATE_ROWS_SQL = f"""
+SELECT _env, order_id, order_item_id, _batched_at, product_categories, count(*) AS copies
+FROM loaded_lines GROUP BY {_LOAD} HAVING count(*) >= 2
+"""
+
+KEY_COLLISIONS_SQL = """
+SELECT order_id, order_item_id, count(DISTINCT _env) AS n_envs, list_sort(list(DISTINCT _env)) AS envs,
+  count(*) AS n_rows
+FROM loaded_lines GROUP BY order_id, order_item_id HAVING count(DISTINCT _env) >= 2
+"""
+
+BATCH_SUMMARY_SQL = """
+WITH firsts AS (
+  SELECT _env, order_id, order_item_id, min(_batched_at) AS first_batch FROM loaded_lines GROUP BY ALL),
+news AS (SELECT _env, first_batch AS _batched_at, count(*) AS new_lines FROM firsts GROUP BY ALL),
+batches AS (
+  SELECT _env, _batched_at, count(*) AS rows, count(DISTINCT (order_id, order_item_id)) AS lines,
+    count(DISTINCT order_id) AS orders, min(post_date) AS min_post_date, max(post_date) AS max_post_date
+  FROM loaded_lines GROUP BY ALL)
+SELECT b._env, b._batched_at, b.rows, b.lines, coalesce(n.new_lines, 0) AS new_lines,
+  b.lines - coalesce(n.new_lines, 0) AS reloaded_lines, b.orders, b.min_post_date, b.max_post_date
+FROM batches b LEFT JOIN news n USING (_env, _batched_at)
+"""
+
+STATUS_HISTORY_SQL = """
+WITH per_batch AS (
+  SELECT _env, order_id, _batched_at, max(purchase_status) AS status FROM loaded_lines GROUP BY ALL),
+marked AS (
+  SELECT *, lag(status) OVER (PARTITION BY _env, order_id ORDER BY _batched_at) AS prev FROM per_batch),
+starts AS (SELECT * FROM marked WHERE prev IS NULL OR prev <> status)
+SELECT _env, order_id, status, _batched_at AS valid_from,
+  lead(_batched_at) OVER (PARTITION BY _env, order_id ORDER BY _batched_at) AS valid_to
+FROM starts
+"""
+
+UNCASTABLE_VALUES_SQL = """
+WITH rows AS (
+  SELECT 'postmeta' AS source_table, meta_id, post_id AS entity_id, meta_key, meta_value FROM postmeta
+  WHERE meta_key IN ('_order_shipping', '_order_total', '_order_tax', '_paid_date')
+  UNION ALL
+  SELECT 'order_itemmeta', meta_id, order_item_id, meta_key, meta_value FROM order_itemmeta
+  WHERE meta_key IN ('_line_total', '_product_id', '_variation_id', '_qty')),
+checked AS (
+  SELECT *, trim(meta_value, ' ') AS t FROM rows WHERE meta_value IS NOT NULL AND trim(meta_value, ' ') <> '')
+SELECT source_table, meta_id, entity_id, meta_key, meta_value FROM checked
+WHERE NOT CASE
+  WHEN meta_key IN ('_order_shipping', '_order_total', '_order_tax', '_line_total') THEN
+    regexp_full_match(t, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+    AND TRY_CAST(TRY_CAST(t AS DOUBLE) AS DECIMAL(38,9)) IS NOT NULL
+  WHEN meta_key IN ('_product_id', '_variation_id', '_qty') THEN
+    regexp_full_match(t, '[+-]?[0-9]+') AND TRY_CAST(t AS BIGINT) IS NOT NULL
+  ELSE regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?')
+    AND TRY_CAST(t AS TIMESTAMP) IS NOT NULL
+  END
+"""
+
+
+def _reconcile_sql() -> str:
+    from ledgerline.plans.conform import ORDER_LINES_CONFORM_SQL
+    source = latest_rows_sql(ORDER_LINES_CONFORM_SQL, LOAD_COLUMNS, ("order_id", "order_item_id"))
+    loaded = f"SELECT * FROM ({COMPACTED_LOADED_LINES_SQL}) c WHERE _env = 'EN'"
+    diffs = ", ".join(f"CASE WHEN s.{c} IS DISTINCT FROM t.{c} THEN '{c}' END" for c in sorted(COMPARED_COLUMNS))
+    return f"""
+WITH s AS ({source}), t AS ({loaded}),
+j AS (
+  SELECT coalesce(s.order_id, t.order_id) AS order_id, coalesce(s.order_item_id, t.order_item_id) AS order_item_id,
+    s.order_id IS NOT NULL AS in_source, t.order_id IS NOT NULL AS in_loaded,
+    concat_ws(',', {diffs}) AS changed
+  FROM s FULL OUTER JOIN t ON s.order_id = t.order_id AND s.order_item_id = t.order_item_id)
+SELECT order_id, order_item_id,
+  CASE WHEN NOT in_loaded THEN 'missing_in_loaded' WHEN NOT in_source THEN 'missing_in_source' ELSE 'changed' END AS diff,
+  CASE WHEN in_loaded AND in_source THEN changed END AS changed_columns
+FROM j WHERE NOT (in_loaded AND in_source) OR changed <> ''
+"""
+
+
+RECONCILE_SQL = _reconcile_sql()
+
+BACKFILL_CANDIDATES_SQL = """
+WITH store AS (SELECT * FROM loaded_lines WHERE _env = 'EN'),
+cursor AS (SELECT date_trunc('day', max(post_date)) AS c FROM store),
+last AS (SELECT order_id, max(_batched_at) AS last_batched_at FROM store GROUP BY order_id),
+cands AS (
+  SELECT p.ID AS order_id, p.post_date, p.post_modified FROM posts p
+  WHERE p.post_type = 'shop_order' AND p.post_date < (SELECT c FROM cursor)
+    AND EXISTS (SELECT 1 FROM postmeta m WHERE m.post_id = p.ID)
+    AND EXISTS (SELECT 1 FROM order_items i JOIN order_itemmeta im USING (order_item_id) WHERE i.order_id = p.ID))
+SELECT c.order_id,
+  CASE WHEN l.last_batched_at IS NULL THEN 'never_loaded' ELSE 'edited_after_load' END AS reason,
+  c.post_date, c.post_modified, l.last_batched_at
+FROM cands c LEFT JOIN last l USING (order_id)
+WHERE l.last_batched_at IS NULL OR c.post_modified > l.last_batched_at
+"""
+
+RESOLVED_WINDOW_SQL = """
+SELECT strftime(max(post_date), '%Y-%m-%d') AS start, '2022-01-01' AS "end" FROM loaded_lines WHERE _env = 'EN'
+"""
+
+HOURLY_ORDERS_SQL = """
+SELECT date_trunc('hour', post_date) AS window_start, count(*) AS orders FROM posts
+WHERE post_type = 'shop_order' GROUP BY ALL
+"""
