@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.plans import analytics, baskets, catalog, customers, quality
+from ledgerline.plans import analytics, baskets, catalog, customers, models, quality
 from ledgerline.plans import defaults as D
 from ledgerline.plans.orders import loaded_items, loaded_lines, loaded_orders
 from ledgerline.sources.tables import read_loaded_lines, read_shop_tables
@@ -173,3 +175,14 @@ def orders_needing_backfill(spark: SparkSession, source_dir: str, env: str = D.D
     if cursor is None:
         raise ValueError(f"store {env} has no loaded lines, so there is no cursor")
     return quality.orders_needing_backfill(read_shop_tables(spark, source_dir), store, cursor)
+
+
+def repeat_purchase_propensity(spark: SparkSession, source_dir: str,
+                               cutoff: dt.datetime = dt.datetime(2021, 10, 1)) -> DataFrame:
+    """Each customer's modelled chance of ordering again within 90 days after ``cutoff``."""
+    return models.repeat_purchase_propensity(read_shop_tables(spark, source_dir), cutoff)
+
+
+def weekly_demand_forecast(spark: SparkSession, source_dir: str, horizon: int = 8) -> DataFrame:
+    """Each product's forecast weekly ordered quantity for the next ``horizon`` weeks."""
+    return models.weekly_demand_forecast(models.weekly_quantities(read_shop_tables(spark, source_dir)), horizon)
