@@ -22,7 +22,6 @@ import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,10 +88,23 @@ def repeat_purchase_propensity(tables: ShopTables, cutoff: dt.datetime) -> DataF
     orders = purchases(tables).checkpoint()
     train = labelled(orders, cutoff - dt.timedelta(days=HORIZON_DAYS))
     model = propensity_model().fit(train)
-    scored = model.transform(customer_features(orders, cutoff))
+    scored = customer_features(orders, cutoff)
     return scored.select("email", F.col("orders").cast("bigint").alias("orders"), "last_order_at",
-                         "recency_days", "value",
-                         vector_to_array("probability")[1].alias("propensity"))
+                         "recency_days", "value", fitted_probability(model).alias("propensity"))
+
+
+def fitted_probability(model) -> Column:
+    """The fitted model's probability of a repeat order as a column expression of the features.
+
+    Scoring with the learned coefficients keeps the work inside Spark's code
+    generation and ships only a handful of numbers to the executors.
+    """
+    scaler, regression = model.stages[1], model.stages[2]
+    margin = F.lit(float(regression.intercept))
+    for name, mean, std, weight in zip(FEATURES, scaler.mean, scaler.std, regression.coefficients):
+        scaled = (F.col(name) - F.lit(float(mean))) / F.lit(float(std) if std else 1.0)
+        margin = margin + F.lit(float(weight)) * scaled
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
 
 def week_start(ts: Column | str) -> Column:
