@@ -97,12 +97,16 @@ def product_categories(tables: ShopTables) -> DataFrame:
             .select("name", "meta_value"))
 
 
-def extract_order_lines(tables: ShopTables, start, end) -> DataFrame:
-    """Raw order lines for orders dated in [start, end]: 37 text-valued columns."""
+def extract_order_lines(tables: ShopTables, start, end, catalog: ShopTables | None = None) -> DataFrame:
+    """Raw order lines for orders dated in [start, end]: 37 text-valued columns.
+
+    ``catalog`` supplies the tables the category map is built from when
+    ``tables`` hold only some orders (the map needs every order ever placed).
+    """
     orders = order_attributes(tables, start, end)
     items = item_attributes(tables)
     lines = orders.join(items, orders["id"] == items["order_id"], "inner").drop(items["order_id"])
-    categories = product_categories(tables)
+    categories = product_categories(catalog or tables)
     joined = lines.join(categories, lines["_product_id"] == categories["meta_value"], "left")
     return joined.select(*(F.col(c) for c in EXTRACT_COLUMNS[:-1]), F.col("name").alias("product_categories"))
 
