@@ -45,3 +45,11 @@ def stamp(df: DataFrame, env: str, batched_at: dt.datetime) -> DataFrame:
         "_env": F.lit(env),
         "_batched_at": ntz_literal(batched_at),
     })
+
+
+def where_equal(df: DataFrame, mapping: dict[str, object]) -> DataFrame:
+    """Rows where every named column equals its value (an AND of equality tests)."""
+    cond = F.lit(True)
+    for column, value in mapping.items():
+        cond = cond & (F.col(column) == F.lit(value))
+    return df.where(cond)
