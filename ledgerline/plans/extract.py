@@ -20,7 +20,10 @@ already partitioned.  The date window is a typed predicate on ``posts`` that
 Parquet and JDBC scans receive as a pushed filter.  The category map is
 reduced to distinct product-id texts before the taxonomy joins, and the
 taxonomy link list is made distinct first so the final result needs no
-further de-duplication.  Join strategies are left to the planner: its size
+further de-duplication.  A short window (an incremental sync) first counts
+its posts; if they are few, their ids (and their items' ids) are broadcast
+into semi-joins at the attribute scans, so a daily run reads only its own
+attribute rows instead of pivoting the whole history.  Join strategies are left to the planner: its size
 estimate (and AQE's runtime sizes) decide broadcast versus shuffle, so no
 side is broadcast without a size check.
 """
@@ -45,12 +48,29 @@ from ledgerline.schema import (
 from ledgerline.sources.tables import ShopTables
 
 
-def order_attributes(tables: ShopTables, start=None, end=None) -> DataFrame:
-    """One row per post with at least one attribute row, optionally only posts dated in [start, end]."""
+# Most entity ids a window may have for its attribute rows to be picked by a
+# broadcast semi-join at the scan; larger windows aggregate all attribute rows
+# and join afterwards.
+WINDOW_BROADCAST_LIMIT = 2_000_000
+
+
+def bounded_ids(ids: DataFrame, limit: int) -> DataFrame | None:
+    """``ids`` if it has at most ``limit`` rows (one counting job), else None."""
+    return ids if limit > 0 and ids.limit(limit + 1).count() <= limit else None
+
+
+def order_attributes(tables: ShopTables, start=None, end=None, window_ids: DataFrame | None = None) -> DataFrame:
+    """One row per post with at least one attribute row, optionally only posts dated in [start, end].
+
+    ``window_ids`` (the window's post ids, known to be few) restricts the
+    attribute rows at the scan with a broadcast semi-join before the pivot.
+    """
     posts = tables.posts.select("ID", "post_date", "post_status")
     if start is not None and end is not None:
         posts = in_window(posts, "post_date", start, end)
     meta = tables.postmeta.select("post_id", "meta_key", "meta_value")
+    if window_ids is not None:
+        meta = meta.join(F.broadcast(window_ids.select(F.col("ID").alias("post_id"))), "post_id", "left_semi")
     wide = pivot_attributes(meta, "post_id", ORDER_ATTRIBUTES)
     joined = posts.join(wide, posts["ID"] == wide["post_id"], "inner")
     columns = {c: F.col(c) for _, c in ORDER_ATTRIBUTES}
@@ -60,10 +80,20 @@ def order_attributes(tables: ShopTables, start=None, end=None) -> DataFrame:
     return joined.select(*(columns[c].alias(c) for c in ORDER_COLUMNS))
 
 
-def item_attributes(tables: ShopTables) -> DataFrame:
-    """One row per order item with at least one attribute row; values stay text."""
+def item_attributes(tables: ShopTables, order_ids: DataFrame | None = None,
+                    limit: int = WINDOW_BROADCAST_LIMIT) -> DataFrame:
+    """One row per order item with at least one attribute row; values stay text.
+
+    ``order_ids`` (few order ids, as ``ID``) keeps only those orders' items;
+    if their item ids are few too, attribute rows are picked at the scan.
+    """
     items = tables.order_items.select("order_id", "order_item_id", "order_item_name", "order_item_type")
     meta = tables.order_itemmeta.select("order_item_id", "meta_key", "meta_value")
+    if order_ids is not None:
+        items = items.join(F.broadcast(order_ids.select(F.col("ID").alias("order_id"))), "order_id", "left_semi")
+        item_ids = bounded_ids(items.select("order_item_id"), limit)
+        if item_ids is not None:
+            meta = meta.join(F.broadcast(item_ids), "order_item_id", "left_semi")
     wide = pivot_attributes(meta, "order_item_id", ITEM_ATTRIBUTES)
     return items.join(wide, "order_item_id", "inner").select("order_id", *ITEM_COLUMNS)
 
@@ -97,14 +127,23 @@ def product_categories(tables: ShopTables) -> DataFrame:
             .select("name", "meta_value"))
 
 
-def extract_order_lines(tables: ShopTables, start, end, catalog: ShopTables | None = None) -> DataFrame:
+def window_post_ids(tables: ShopTables, start, end, limit: int = WINDOW_BROADCAST_LIMIT) -> DataFrame | None:
+    """The ids of posts dated in [start, end] if there are at most ``limit`` of them, else None."""
+    return bounded_ids(in_window(tables.posts, "post_date", start, end).select("ID"), limit)
+
+
+def extract_order_lines(tables: ShopTables, start, end, catalog: ShopTables | None = None,
+                        limit: int = WINDOW_BROADCAST_LIMIT) -> DataFrame:
     """Raw order lines for orders dated in [start, end]: 37 text-valued columns.
 
     ``catalog`` supplies the tables the category map is built from when
     ``tables`` hold only some orders (the map needs every order ever placed).
+    A window of at most ``limit`` posts (an incremental sync) reads only its
+    own attribute rows; a larger one (a backfill) pivots everything first.
     """
-    orders = order_attributes(tables, start, end)
-    items = item_attributes(tables)
+    ids = window_post_ids(tables, start, end, limit)
+    orders = order_attributes(tables, start, end, ids)
+    items = item_attributes(tables, ids, limit)
     lines = orders.join(items, orders["id"] == items["order_id"], "inner").drop(items["order_id"])
     categories = product_categories(catalog or tables)
     joined = lines.join(categories, lines["_product_id"] == categories["meta_value"], "left")

@@ -68,3 +68,10 @@ def test_date_filter_reaches_posts_scan(spark):
     plan = buffer.getvalue()
     assert "GreaterThanOrEqual(post_date,2018-01-01T00:00)" in plan
     assert "PythonUDF" not in plan and "CartesianProduct" not in plan
+
+
+@pytest.mark.parametrize("limit", [0, 10, 1_000_000])
+def test_window_restriction_does_not_change_lines(spark, limit):
+    tables = read_shop_tables(spark, data_dir("odd"))
+    df = extract_order_lines(tables, "2021-11-15", "2021-12-01", limit=limit)
+    assert_same_rows(df, extracted_lines_sql("2021-11-15", "2021-12-01"), data_dir("odd"))
