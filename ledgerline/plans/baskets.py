@@ -40,20 +40,43 @@ def approx_top_products(tables: ShopTables, top: int = 10) -> DataFrame:
                          F.col("product_id").alias("_product_id"), F.col("n").cast("double").alias("lines"))
 
 
-def product_co_purchase_pairs(tables: ShopTables, min_orders: int = 2) -> DataFrame:
+# Products per block when a basket is split for pair counting.
+PAIR_BLOCK = 256
+
+
+def basket_pairs(rows: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
+    """(order_id, product_a, product_b) for every pair a < b of products in one basket.
+
+    A basket of n products is split into ceil(n / block) blocks by a hash of
+    the product; each pair of blocks (i <= j) of a basket is its own join key,
+    so a very large basket is spread over many tasks, each forming at most
+    block x block pairs.  Baskets of up to ``block`` products are one block.
+    """
+    sizes = rows.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
+    blocks = F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(block))).cast("int")
+    tagged = (rows.join(sizes, "order_id").withColumn("nb", blocks)
+              .withColumn("blk", F.pmod(F.xxhash64("product_id"), F.col("nb")).cast("int")))
+    left = tagged.select("order_id", F.col("product_id").alias("a"), F.col("blk").alias("i"),
+                         F.explode(F.sequence(F.col("blk"), F.col("nb") - 1)).alias("j"))
+    right = tagged.select("order_id", F.col("product_id").alias("b"), F.col("blk").alias("j"),
+                          F.explode(F.sequence(F.lit(0), F.col("blk"))).alias("i"))
+    joined = left.join(right, ["order_id", "i", "j"])
+    keep = ((F.col("i") < F.col("j")) & (F.col("a") != F.col("b"))) | (F.col("a") < F.col("b"))
+    return joined.where(keep).select("order_id", F.least("a", "b").alias("product_a"),
+                                     F.greatest("a", "b").alias("product_b"))
+
+
+def product_co_purchase_pairs(tables: ShopTables, min_orders: int = 2, block: int = PAIR_BLOCK) -> DataFrame:
     """Pairs of products bought in the same order, with the number of such orders (at least ``min_orders``).
 
     Only products that occur in at least ``min_orders`` baskets can be part of
     a qualifying pair, so baskets are reduced to those products before pairs
-    are formed.
+    are formed (see ``basket_pairs`` for how large baskets are spread).
     """
     rows = baskets(tables)
     popular = rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_orders)
     kept = rows.join(popular.select("product_id"), "product_id", "left_semi")
-    a = kept.select("order_id", F.col("product_id").alias("product_a"))
-    b = kept.select("order_id", F.col("product_id").alias("product_b"))
-    return (a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
-            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+    return (basket_pairs(kept, block).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
             .where(F.col("orders") >= min_orders))
 
 

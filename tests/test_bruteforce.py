@@ -140,3 +140,23 @@ def test_top_products(spark, folder):
     got = sorted(reports.approx_top_products(spark, data_dir(folder)).collect(), key=lambda r: r.rank)
     assert [(r._product_id, r.lines) for r in got] == [(p, float(c)) for p, c in want]
     assert [r.rank for r in got] == list(range(1, len(want) + 1))
+
+
+@pytest.mark.parametrize("block", [1, 2, 3, 256])
+def test_basket_pairs_any_block_size(spark, block):
+    from ledgerline.plans.baskets import basket_pairs
+    # Made-up baskets for the test: one large basket, a repeated product and a single-product basket.
+    rows = [(1, p) for p in range(1, 12)] + [(2, 3), (2, 5), (2, 7), (3, 4)]
+    df = spark.createDataFrame(rows, "order_id bigint, product_id bigint")
+    got = sorted(tuple(r) for r in basket_pairs(df, block).collect())
+    want = sorted((o, a, b) for o in {1, 2, 3} for a in range(1, 12) for b in range(1, 12)
+                  if a < b and (o, a) in set(rows) and (o, b) in set(rows))
+    assert got == want
+
+
+def test_co_purchase_pairs_with_small_blocks(spark):
+    from ledgerline.plans.baskets import CO_PURCHASE_PAIRS_SQL, product_co_purchase_pairs
+    from ledgerline.sources import read_shop_tables
+    from conftest import assert_same_rows
+    tables = read_shop_tables(spark, data_dir("sf0.01"))
+    assert_same_rows(product_co_purchase_pairs(tables, block=2), CO_PURCHASE_PAIRS_SQL, data_dir("sf0.01"))
