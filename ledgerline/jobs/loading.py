@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.versions import number_versions
+from ledgerline.operators.versions import number_versions_spread
 from ledgerline.plans import defaults as D
 from ledgerline.plans.conform import conform_order_lines
 from ledgerline.plans.extract import extract_order_lines, item_attributes, order_attributes, product_categories
@@ -49,9 +49,15 @@ def ordered_product_categories(spark: SparkSession, source_dir: str) -> DataFram
     return product_categories(read_shop_tables(spark, source_dir))
 
 
-def number_line_versions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every loaded row with its version number within its (store, order, item), newest first."""
-    return number_versions(read_loaded_lines(spark, source_dir), list(STORE_LINE_KEY))
+def number_line_versions(spark: SparkSession, source_dir: str, partitions: int | None = None) -> DataFrame:
+    """Every loaded row with its version number within its (store, order, item), newest first.
+
+    Numbered with ``number_versions_spread``, so a line key holding a large
+    share of the rows is still numbered by many tasks.
+    """
+    lines = read_loaded_lines(spark, source_dir)
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return number_versions_spread(lines, list(STORE_LINE_KEY), parts)
 
 
 def latest_loaded_lines(spark: SparkSession, source_dir: str) -> DataFrame:

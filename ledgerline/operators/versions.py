@@ -43,6 +43,28 @@ def number_versions(df: DataFrame, keys: Sequence[str], version: str = VERSION_C
     return df.withColumn(name, F.row_number().over(window))
 
 
+def number_versions_spread(df: DataFrame, keys: Sequence[str], partitions: int, version: str = VERSION_COLUMN,
+                           first_tie: str | None = "product_categories", name: str = ROW_NUMBER) -> DataFrame:
+    """``number_versions`` for tables where one key may hold a large share of all rows.
+
+    Rows are range-partitioned by (key, version order), so a hot key spans
+    several partitions; that assignment is checkpointed (it must not change if
+    tasks are rerun).  Each (partition, key) chunk is numbered locally, and the
+    chunk's offset is the number of rows of the same key in earlier
+    partitions, from a small per-chunk count table.
+    """
+    order = version_order(df.columns, keys, version, first_tie)
+    chunk = "_chunk"
+    tagged = (df.repartitionByRange(partitions, *(F.col(k) for k in keys), *order)
+              .withColumn(chunk, F.spark_partition_id()).checkpoint())
+    local = tagged.withColumn(name, F.row_number().over(Window.partitionBy(chunk, *keys).orderBy(*order)))
+    counts = tagged.groupBy(chunk, *keys).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(chunk, *keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    joined = local.join(offsets, [chunk, *keys], "left")
+    return joined.select(*df.columns, (F.col(name) + F.col("_offset")).cast("int").alias(name))
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], version: str = VERSION_COLUMN,
                    first_tie: str | None = "product_categories") -> DataFrame:
     """Exactly one row per key: the newest version, ties broken deterministically."""

@@ -43,3 +43,23 @@ def test_numbering_keeps_every_row(spark):
     out = number_versions(spark.createDataFrame(data, SCHEMA), ["k"], first_tie="cat").collect()
     assert len(out) == 4
     assert sorted((r.k, r.row_num, r.v) for r in out) == [(1, 1, "b"), (1, 2, "a"), (1, 3, "a"), (2, 1, None)]
+
+
+@settings(max_examples=10, deadline=None)
+@given(rows, st.integers(1, 7))
+def test_spread_numbering_equals_plain_numbering(spark, data, partitions):
+    from ledgerline.operators.versions import number_versions_spread
+    df = spark.createDataFrame(data, SCHEMA)
+    plain = number_versions(df, ["k"], first_tie="cat")
+    spread = number_versions_spread(df, ["k"], partitions, first_tie="cat")
+    assert _sorted(plain) == _sorted(spread)
+
+
+def test_spread_numbering_of_one_hot_key(spark):
+    from ledgerline.operators.versions import number_versions_spread
+    # Made-up rows for the test: one key holds almost every row.
+    data = [(0, f"v{i % 37}", None, dt.datetime(2021, 1, 1 + i % 28)) for i in range(3000)] + [(1, "x", "X", dt.datetime(2021, 1, 1))]
+    df = spark.createDataFrame(data, SCHEMA)
+    spread = number_versions_spread(df, ["k"], 8, first_tie="cat")
+    assert _sorted(number_versions(df, ["k"], first_tie="cat")) == _sorted(spread)
+    assert sorted(r.row_num for r in spread.where("k = 0").collect()) == list(range(1, 3001))
