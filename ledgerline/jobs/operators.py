@@ -73,9 +73,7 @@ def items_with_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def taxonomy_links(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every object's term links resolved through the taxonomy: (object_id, taxonomy, term_id, name)."""
-    t = read_shop_tables(spark, source_dir)
-    taxonomies = [r["taxonomy"] for r in t.term_taxonomy.select("taxonomy").distinct().collect()]
-    return term_links(t, taxonomies)
+    return term_links(read_shop_tables(spark, source_dir))
 
 
 def product_rows_with_categories(spark: SparkSession, source_dir: str) -> DataFrame:

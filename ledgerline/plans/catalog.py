@@ -31,10 +31,12 @@ def picked_attributes(meta: DataFrame, entity: str, keys: list[str]) -> DataFram
     return pivot_attributes(rows, entity, [(k, k) for k in keys])
 
 
-def term_links(tables: ShopTables, taxonomies: list[str]) -> DataFrame:
-    """(object_id, taxonomy, term_id, name) for terms of the given taxonomies."""
-    tax = tables.term_taxonomy.where(F.col("taxonomy").isin(*taxonomies)).select("term_taxonomy_id", "term_id",
-                                                                                 "taxonomy")
+def term_links(tables: ShopTables, taxonomies: list[str] | None = None) -> DataFrame:
+    """(object_id, taxonomy, term_id, name) for terms of the given taxonomies (all when None)."""
+    tax = tables.term_taxonomy
+    if taxonomies is not None:
+        tax = tax.where(F.col("taxonomy").isin(*taxonomies))
+    tax = tax.select("term_taxonomy_id", "term_id", "taxonomy")
     return (tables.term_relationships.select("object_id", "term_taxonomy_id")
             .join(tax, "term_taxonomy_id")
             .join(tables.terms.select("term_id", "name"), "term_id")

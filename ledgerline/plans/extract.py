@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import decode_status, read_integer
 from ledgerline.operators.eav import pivot_attributes
-from ledgerline.operators.lines import in_window
+from ledgerline.operators.lines import in_window, window_filter
 from ledgerline.schema import (
     CATEGORY_TAXONOMY,
     EXTRACT_COLUMNS,
@@ -49,9 +49,10 @@ from ledgerline.sources.tables import ShopTables
 
 
 # Most entity ids a window may have for its attribute rows to be picked by a
-# broadcast semi-join at the scan; larger windows aggregate all attribute rows
-# and join afterwards.
+# broadcast semi-join at the scan, and the largest share of all posts it may
+# cover; larger windows aggregate all attribute rows and join afterwards.
 WINDOW_BROADCAST_LIMIT = 2_000_000
+WINDOW_SHARE_LIMIT = 0.2
 
 
 def bounded_ids(ids: DataFrame, limit: int) -> DataFrame | None:
@@ -127,21 +128,32 @@ def product_categories(tables: ShopTables) -> DataFrame:
             .select("name", "meta_value"))
 
 
-def window_post_ids(tables: ShopTables, start, end, limit: int = WINDOW_BROADCAST_LIMIT) -> DataFrame | None:
-    """The ids of posts dated in [start, end] if there are at most ``limit`` of them, else None."""
-    return bounded_ids(in_window(tables.posts, "post_date", start, end).select("ID"), limit)
+def window_post_ids(tables: ShopTables, start, end, limit: int = WINDOW_BROADCAST_LIMIT,
+                    share: float = WINDOW_SHARE_LIMIT) -> DataFrame | None:
+    """The ids of posts dated in [start, end] if they are at most ``limit`` and ``share`` of all posts, else None.
+
+    Both counts come from one pass over the posts' id and date columns.
+    """
+    if limit <= 0:
+        return None
+    counts = tables.posts.agg(F.count(F.lit(1)).alias("all"),
+                              F.count(F.when(window_filter("post_date", start, end), 1)).alias("window")).first()
+    if counts["window"] > limit or counts["window"] > share * counts["all"]:
+        return None
+    return in_window(tables.posts, "post_date", start, end).select("ID")
 
 
 def extract_order_lines(tables: ShopTables, start, end, catalog: ShopTables | None = None,
-                        limit: int = WINDOW_BROADCAST_LIMIT) -> DataFrame:
+                        limit: int = WINDOW_BROADCAST_LIMIT, share: float = WINDOW_SHARE_LIMIT) -> DataFrame:
     """Raw order lines for orders dated in [start, end]: 37 text-valued columns.
 
     ``catalog`` supplies the tables the category map is built from when
     ``tables`` hold only some orders (the map needs every order ever placed).
-    A window of at most ``limit`` posts (an incremental sync) reads only its
-    own attribute rows; a larger one (a backfill) pivots everything first.
+    A window of at most ``limit`` posts and ``share`` of all posts (an
+    incremental sync) reads only its own attribute rows; a larger one (a
+    backfill) pivots everything first.
     """
-    ids = window_post_ids(tables, start, end, limit)
+    ids = window_post_ids(tables, start, end, limit, share)
     orders = order_attributes(tables, start, end, ids)
     items = item_attributes(tables, ids, limit)
     lines = orders.join(items, orders["id"] == items["order_id"], "inner").drop(items["order_id"])
