@@ -17,7 +17,7 @@ def route_by_store(spark: SparkSession, lines: DataFrame, base: str, folder: str
     """Append each store's rows to its own table ``<base>_<env>``; one report row per store.
 
     Every env is validated before anything is written.  The list of stores
-    (one row each) is the only data brought to the driver.
+    (one row each) is the only data brought to the Spark driver.
     """
     envs = [r["_env"] for r in lines.select("_env").distinct().collect()]
     for env in envs:
