@@ -63,3 +63,12 @@ def test_spread_numbering_of_one_hot_key(spark):
     spread = number_versions_spread(df, ["k"], 8, first_tie="cat")
     assert _sorted(number_versions(df, ["k"], first_tie="cat")) == _sorted(spread)
     assert sorted(r.row_num for r in spread.where("k = 0").collect()) == list(range(1, 3001))
+
+
+@settings(max_examples=10, deadline=None)
+@given(rows, st.sampled_from([0, 1, 2, 100]))
+def test_compaction_of_duplicated_keys_only(spark, data, limit):
+    from ledgerline.operators.versions import compact_versions
+    df = spark.createDataFrame(data, SCHEMA)
+    assert _sorted(compact_versions(df, ["k"], first_tie="cat", limit=limit)) == _sorted(
+        latest_per_key(df, ["k"], first_tie="cat"))
