@@ -12,10 +12,35 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def pair_candidates(singles: DataFrame) -> DataFrame:
+    """Every pair of frequent items, as sorted 2-item arrays.
+
+    Items are ranked (the frequent items are few: each is in at least the
+    threshold share of baskets) and each item is paired with the items of
+    higher rank through an explode and an equi-join on the rank, so the pairs
+    are formed across tasks without a key-less join.
+    """
+    ranked = singles.select(F.col("items")[0].alias("i")).withColumn(
+        "r", F.row_number().over(Window.orderBy("i"))).checkpoint()
+    n = ranked.count()
+    partners = ranked.select("i", F.explode(F.sequence(F.col("r") + 1, F.lit(n + 1))).alias("pr")).where(
+        F.col("pr") <= n)
+    other = ranked.select(F.col("i").alias("j"), F.col("r").alias("pr"))
+    return partners.join(other, "pr").select(F.array("i", "j").alias("items"))
+
+
+def extend_candidates(level: DataFrame, k: int) -> DataFrame:
+    """(k)-item candidates from frequent (k-1)-sets sharing their first k-2 items (an equi-join on that prefix)."""
+    left = level.select(F.slice("items", 1, k - 2).alias("prefix"), F.element_at("items", -1).alias("x"))
+    right = level.select(F.slice("items", 1, k - 2).alias("prefix"), F.element_at("items", -1).alias("y"))
+    return (left.join(right, "prefix").where(F.col("x") < F.col("y"))
+            .select(F.concat("prefix", F.array("x", "y")).alias("items")))
+
+
 def frequent_itemsets(membership: DataFrame, min_fraction: float, basket: str = "basket",
                       item: str = "item") -> tuple[DataFrame, int]:
     """All item sets contained in at least ``min_fraction`` of the baskets.
@@ -36,12 +61,8 @@ def frequent_itemsets(membership: DataFrame, min_fraction: float, basket: str =
     k = 1
     while not level.isEmpty():
         k += 1
-        left = level.select(F.col("items").alias("x"))
-        right = level.select(F.col("items").alias("y"))
-        prefix_equal = F.slice("x", 1, k - 2) == F.slice("y", 1, k - 2) if k > 2 else F.lit(True)
-        candidates = (left.join(right, prefix_equal & (F.element_at("x", -1) < F.element_at("y", -1)))
-                      .select(F.concat(F.col("x"), F.slice("y", -1, 1)).alias("items"))
-                      .withColumn("cid", F.xxhash64("items")))
+        candidates = (pair_candidates(level) if k == 2 else extend_candidates(level, k)).withColumn(
+            "cid", F.xxhash64("items"))
         members = candidates.select("cid", "items", F.explode("items").alias("i"))
         counted = (members.join(frequent_rows, "i")
                    .groupBy("cid", "items", "b").agg(F.count(F.lit(1)).alias("hits"))
