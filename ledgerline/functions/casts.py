@@ -1,9 +1,9 @@
 """Scalar ``Column -> Column`` functions for decoding and typing shop text.
 
 Everything here is a built-in Catalyst expression, so it stays inside
-whole-stage code generation.  The strict casts rely on ANSI mode (the Spark 4
-default): text that does not parse raises and fails the job instead of turning
-into a silent null.
+whole-stage code generation.  The strict casts fail the job on text that does
+not parse (with ``raise_error``, independent of the session's ANSI setting)
+instead of turning it into a silent NULL.
 """
 
 from __future__ import annotations
@@ -42,19 +42,31 @@ def _blank_to_null(text: Column | str) -> Column:
     return F.nullif(trimmed, F.lit(""))
 
 
+def _strict(text: Column | str, type_name: str, what: str) -> Column:
+    """``text`` read as ``type_name``; text that is neither blank nor readable fails the job.
+
+    The failure is an explicit ``raise_error``, so the rule holds whatever the
+    session's ANSI setting is.
+    """
+    blank_free = _blank_to_null(text)
+    value = blank_free.try_cast(type_name)
+    bad = blank_free.isNotNull() & value.isNull()
+    return F.when(bad, F.raise_error(F.concat(F.lit(f"cannot read {what} from text: "), blank_free))).otherwise(value)
+
+
 def to_amount(text: Column | str) -> Column:
-    """Exact decimal(38,9) from shop text; NULL and '' give NULL, malformed text raises."""
-    return _blank_to_null(text).cast(AMOUNT_TYPE)
+    """Exact decimal(38,9) from shop text; NULL and '' give NULL, malformed text fails the job."""
+    return _strict(text, AMOUNT_TYPE, "an amount")
 
 
 def to_integer(text: Column | str) -> Column:
-    """64-bit integer from shop text; NULL and '' give NULL, '1.5' or 'abc' raise."""
-    return _blank_to_null(text).cast("bigint")
+    """64-bit integer from shop text; NULL and '' give NULL, '1.5' or 'abc' fail the job."""
+    return _strict(text, "bigint", "an integer")
 
 
 def to_timestamp(text: Column | str) -> Column:
-    """Wall-clock timestamp from 'yyyy-MM-dd HH:mm:ss' (or 'yyyy-MM-dd') text; '' gives NULL."""
-    return _blank_to_null(text).cast("timestamp_ntz")
+    """Wall-clock timestamp from 'yyyy-MM-dd HH:mm:ss' (or 'yyyy-MM-dd') text; '' gives NULL, bad text fails."""
+    return _strict(text, "timestamp_ntz", "a timestamp")
 
 
 def try_amount(text: Column | str) -> Column:

@@ -47,3 +47,15 @@ def test_timestamps(spark):
     out = df.select(truncate_to_second("t").alias("v"))
     assert out.schema["v"].dataType.simpleString() == "timestamp_ntz"
     assert out.first()["v"] == dt.datetime(2021, 3, 28, 2, 30, 15)
+
+
+def test_strict_casts_hold_without_ansi_mode(spark):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(PySparkException):
+            _one(spark, to_amount, "12,50")
+        with pytest.raises(PySparkException):
+            _one(spark, to_integer, "1.5")
+        assert _one(spark, to_amount, " 7.25 ") == Decimal("7.25")
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
