@@ -23,7 +23,8 @@ taxonomy link list is made distinct first so the final result needs no
 further de-duplication.  A short window (an incremental sync) first counts
 its posts; if they are few, their ids (and their items' ids) are broadcast
 into semi-joins at the attribute scans, so a daily run reads only its own
-attribute rows instead of pivoting the whole history.  Join strategies are left to the planner: its size
+attribute rows instead of pivoting the whole history, and builds the category
+map only for its own product ids.  Join strategies are left to the planner: its size
 estimate (and AQE's runtime sizes) decide broadcast versus shuffle, so no
 side is broadcast without a size check.
 """
@@ -143,6 +144,40 @@ def window_post_ids(tables: ShopTables, start, end, limit: int = WINDOW_BROADCAS
     return in_window(tables.posts, "post_date", start, end).select("ID")
 
 
+def window_product_categories(history: ShopTables, window_posts: DataFrame, items: DataFrame,
+                              limit: int = WINDOW_BROADCAST_LIMIT) -> DataFrame:
+    """The category map restricted to the product ids of a short window's items.
+
+    A product id text that a shop order of the window itself carries is
+    ordered by definition; only the window's other product ids (seen only on
+    refunds, say) are looked up in the whole history, and only if they and
+    their attribute rows are few (each broadcast behind a count).  Otherwise
+    the full map is built.  Same result as ``product_categories`` for these
+    items' lines.
+    """
+    shop = window_posts.where(F.col("post_type") == F.lit(ORDER_POST_TYPE)).select(F.col("ID").alias("order_id"))
+    products = items.where(F.col("_product_id").isNotNull()).select("order_id",
+                                                                     F.col("_product_id").alias("meta_value"))
+    known = products.join(F.broadcast(shop), "order_id", "left_semi").select("meta_value").distinct()
+    unknown = bounded_ids(products.select("meta_value").distinct().join(known, "meta_value", "left_anti"), limit)
+    if unknown is None:
+        return product_categories(history)
+    rows = bounded_ids(history.order_itemmeta.where(F.col("meta_key") == F.lit("_product_id"))
+                       .join(F.broadcast(unknown), "meta_value", "left_semi")
+                       .select("order_item_id", "meta_value"), limit)
+    if rows is None:
+        return product_categories(history)
+    item_orders = history.order_items.select("order_item_id", "order_id").join(
+        F.broadcast(rows.select("order_item_id")), "order_item_id", "left_semi")
+    orders = history.posts.where(F.col("post_type") == F.lit(ORDER_POST_TYPE)).select(F.col("ID").alias("order_id"))
+    shop_items = orders.join(F.broadcast(item_orders), "order_id").select("order_item_id")
+    found = rows.join(shop_items, "order_item_id", "left_semi").select("meta_value")
+    ordered = known.unionByName(found).distinct()
+    links = category_links(history)
+    return (ordered.join(links, read_integer(ordered["meta_value"]) == links["object_id"], "inner")
+            .select("name", "meta_value"))
+
+
 def extract_order_lines(tables: ShopTables, start, end, catalog: ShopTables | None = None,
                         limit: int = WINDOW_BROADCAST_LIMIT, share: float = WINDOW_SHARE_LIMIT) -> DataFrame:
     """Raw order lines for orders dated in [start, end]: 37 text-valued columns.
@@ -157,7 +192,11 @@ def extract_order_lines(tables: ShopTables, start, end, catalog: ShopTables | No
     orders = order_attributes(tables, start, end, ids)
     items = item_attributes(tables, ids, limit)
     lines = orders.join(items, orders["id"] == items["order_id"], "inner").drop(items["order_id"])
-    categories = product_categories(catalog or tables)
+    if ids is None:
+        categories = product_categories(catalog or tables)
+    else:
+        window_posts = tables.posts.join(F.broadcast(ids), "ID", "left_semi")
+        categories = window_product_categories(catalog or tables, window_posts, items, limit)
     joined = lines.join(categories, lines["_product_id"] == categories["meta_value"], "left")
     return joined.select(*(F.col(c) for c in EXTRACT_COLUMNS[:-1]), F.col("name").alias("product_categories"))
 
