@@ -20,13 +20,13 @@ already partitioned.  The date window is a typed predicate on ``posts`` that
 Parquet and JDBC scans receive as a pushed filter.  The category map is
 reduced to distinct product-id texts before the taxonomy joins, and the
 taxonomy link list is made distinct first so the final result needs no
-further de-duplication.  A short window (an incremental sync) first counts
-its posts; if they are few, their ids (and their items' ids) are broadcast
-into semi-joins at the attribute scans, so a daily run reads only its own
-attribute rows instead of pivoting the whole history, and builds the category
-map only for its own product ids.  Join strategies are left to the planner: its size
-estimate (and AQE's runtime sizes) decide broadcast versus shuffle, so no
-side is broadcast without a size check.
+further de-duplication.  A short window (an incremental sync) of a large
+shop first counts its posts; if they are few, their ids (and their items'
+ids) are broadcast into semi-joins at the attribute scans, so a daily run
+reads only its own attribute rows instead of pivoting the whole history, and
+builds the category map only for its own product ids.  Other join strategies
+are left to the planner: its size estimate (and AQE's runtime sizes) decide
+broadcast versus shuffle, so no side is broadcast without a size check.
 """
 
 from __future__ import annotations
@@ -54,6 +54,9 @@ from ledgerline.sources.tables import ShopTables
 # cover; larger windows aggregate all attribute rows and join afterwards.
 WINDOW_BROADCAST_LIMIT = 2_000_000
 WINDOW_SHARE_LIMIT = 0.2
+# Below this many posts, reading every attribute row costs less than the
+# extra counting jobs of the short-window path.
+WINDOW_MIN_POSTS = 1_000_000
 
 
 def bounded_ids(ids: DataFrame, limit: int) -> DataFrame | None:
@@ -130,16 +133,17 @@ def product_categories(tables: ShopTables) -> DataFrame:
 
 
 def window_post_ids(tables: ShopTables, start, end, limit: int = WINDOW_BROADCAST_LIMIT,
-                    share: float = WINDOW_SHARE_LIMIT) -> DataFrame | None:
-    """The ids of posts dated in [start, end] if they are at most ``limit`` and ``share`` of all posts, else None.
+                    share: float = WINDOW_SHARE_LIMIT, min_posts: int = WINDOW_MIN_POSTS) -> DataFrame | None:
+    """The ids of posts dated in [start, end] if they are at most ``limit`` and ``share`` of all posts
+    (and there are at least ``min_posts`` posts), else None.
 
-    Both counts come from one pass over the posts' id and date columns.
+    Both counts come from one pass over the posts' date column.
     """
     if limit <= 0:
         return None
     counts = tables.posts.agg(F.count(F.lit(1)).alias("all"),
                               F.count(F.when(window_filter("post_date", start, end), 1)).alias("window")).first()
-    if counts["window"] > limit or counts["window"] > share * counts["all"]:
+    if counts["all"] < min_posts or counts["window"] > limit or counts["window"] > share * counts["all"]:
         return None
     return in_window(tables.posts, "post_date", start, end).select("ID")
 
@@ -179,16 +183,17 @@ def window_product_categories(history: ShopTables, window_posts: DataFrame, item
 
 
 def extract_order_lines(tables: ShopTables, start, end, catalog: ShopTables | None = None,
-                        limit: int = WINDOW_BROADCAST_LIMIT, share: float = WINDOW_SHARE_LIMIT) -> DataFrame:
+                        limit: int = WINDOW_BROADCAST_LIMIT, share: float = WINDOW_SHARE_LIMIT,
+                        min_posts: int = WINDOW_MIN_POSTS) -> DataFrame:
     """Raw order lines for orders dated in [start, end]: 37 text-valued columns.
 
     ``catalog`` supplies the tables the category map is built from when
     ``tables`` hold only some orders (the map needs every order ever placed).
-    A window of at most ``limit`` posts and ``share`` of all posts (an
-    incremental sync) reads only its own attribute rows; a larger one (a
-    backfill) pivots everything first.
+    In a shop of at least ``min_posts`` posts, a window of at most ``limit``
+    posts and ``share`` of all posts (an incremental sync) reads only its own
+    attribute rows; a larger one (a backfill) pivots everything first.
     """
-    ids = window_post_ids(tables, start, end, limit, share)
+    ids = window_post_ids(tables, start, end, limit, share, min_posts)
     orders = order_attributes(tables, start, end, ids)
     items = item_attributes(tables, ids, limit)
     lines = orders.join(items, orders["id"] == items["order_id"], "inner").drop(items["order_id"])

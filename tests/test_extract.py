@@ -73,5 +73,5 @@ def test_date_filter_reaches_posts_scan(spark):
 @pytest.mark.parametrize("limit", [0, 10, 1_000_000])
 def test_window_restriction_does_not_change_lines(spark, limit):
     tables = read_shop_tables(spark, data_dir("odd"))
-    df = extract_order_lines(tables, "2021-11-15", "2021-12-01", limit=limit, share=1.0)
+    df = extract_order_lines(tables, "2021-11-15", "2021-12-01", limit=limit, share=1.0, min_posts=0)
     assert_same_rows(df, extracted_lines_sql("2021-11-15", "2021-12-01"), data_dir("odd"))

@@ -123,7 +123,7 @@ def test_golden_lines_through_the_short_window_path(spark, limit):
     tables = shop(spark)
     wide = conform_order_lines(extract_order_lines(tables, "2021-11-01", "2021-12-01", limit=0), "EN",
                                dt.datetime(2021, 12, 1, 12))
-    short = conform_order_lines(extract_order_lines(tables, "2021-11-01", "2021-12-01", limit=limit, share=1.0),
-                                "EN", dt.datetime(2021, 12, 1, 12))
+    short_window = extract_order_lines(tables, "2021-11-01", "2021-12-01", limit=limit, share=1.0, min_posts=0)
+    short = conform_order_lines(short_window, "EN", dt.datetime(2021, 12, 1, 12))
     assert wide.exceptAll(short).isEmpty() and short.exceptAll(wide).isEmpty()
     assert short.count() == len(EXPECTED_LINES)
