@@ -154,9 +154,41 @@ def test_basket_pairs_any_block_size(spark, block):
     assert got == want
 
 
-def test_co_purchase_pairs_with_small_blocks(spark):
+@pytest.mark.parametrize("large,block", [(None, 2), (1000, 2), (3, 2), (2, 256)])
+def test_co_purchase_pairs_any_split(spark, large, block):
     from ledgerline.plans.baskets import CO_PURCHASE_PAIRS_SQL, product_co_purchase_pairs
     from ledgerline.sources import read_shop_tables
     from conftest import assert_same_rows
     tables = read_shop_tables(spark, data_dir("sf0.01"))
-    assert_same_rows(product_co_purchase_pairs(tables, block=2), CO_PURCHASE_PAIRS_SQL, data_dir("sf0.01"))
+    assert_same_rows(product_co_purchase_pairs(tables, large=large, block=block), CO_PURCHASE_PAIRS_SQL,
+                     data_dir("sf0.01"))
+
+
+def _pair_counts(baskets, min_orders):
+    counts = Counter(p for b in baskets for p in itertools.combinations(sorted(b), 2))
+    return sorted((a, b, n) for (a, b), n in counts.items() if n >= min_orders)
+
+
+@pytest.mark.parametrize("large", [None, 1, 2, 4, 6, 100])
+@pytest.mark.parametrize("min_orders", [1, 2, 3])
+def test_co_purchase_counts_large_baskets(spark, large, min_orders):
+    from ledgerline.plans.baskets import co_purchase_counts
+    # Made-up baskets for the test: two large baskets sharing products 1-4, a pair (5, 6) found only
+    # in large baskets, a pair (1, 7) in one large and one small basket, a product in a single
+    # basket, and a basket with one product.
+    baskets = {10: {1, 2, 3, 4, 5, 6, 7}, 11: {1, 2, 3, 4, 5, 6, 8}, 12: {5, 6, 9, 1, 2},
+               20: {1, 7}, 21: {2, 3}, 22: {9}, 23: {1, 2, 3}, 24: {42, 8}}
+    rows = [(o, p) for o, ps in baskets.items() for p in ps]
+    df = spark.createDataFrame(rows, "order_id bigint, product_id bigint")
+    got = sorted(tuple(r) for r in co_purchase_counts(df, min_orders, large, block=2).collect())
+    assert got == _pair_counts(list(baskets.values()), min_orders)
+
+
+@pytest.mark.parametrize("large", [None, 5, 50])
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_co_purchase_pairs_brute_force(spark, folder, large):
+    from ledgerline.plans.baskets import product_co_purchase_pairs
+    from ledgerline.sources import read_shop_tables
+    tables = read_shop_tables(spark, data_dir(folder))
+    got = sorted(tuple(r) for r in product_co_purchase_pairs(tables, large=large).collect())
+    assert got == _pair_counts(_baskets(folder), 2)
