@@ -73,8 +73,10 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], version: str = VERSION_CO
 
 
 # Most keys with several versions for which compaction ranks only those keys
-# (their ids broadcast behind a count); with more, every row is ranked.
-DUPLICATE_KEY_LIMIT = 5_000_000
+# (their ids broadcast behind a count); with more, every row is ranked.  A key
+# of two bigints costs some 60-80 bytes in the broadcast hash relation, so the
+# broadcast stays under about 80 MB per executor.
+DUPLICATE_KEY_LIMIT = 1_000_000
 
 
 def compact_versions(df: DataFrame, keys: Sequence[str], version: str = VERSION_COLUMN,
