@@ -37,12 +37,14 @@ EXPORT_SCHEMA = T.StructType([*LOAD_SCHEMA.fields, T.StructField("month", T.Stri
 def export_by_month(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
     """Write ``lines`` to ``path`` as Parquet partitioned by store and order month, replacing it.
 
-    Each task sorts its rows by partition and writes them as it goes, so no
-    shuffle is needed and no single (store, month) lands in one task.
+    Rows are rebalanced on (store, month) before the write: adaptive execution
+    packs small months into shared tasks and splits a month larger than the
+    advisory partition size over several, so each folder gets a few large
+    files rather than one per input task, and no month lands in one task.
     Returns rows written per (_env, month), read back from the folder.
     """
     (lines.withColumn("month", format_month("post_date"))
-     .sortWithinPartitions("_env", "month")
+     .hint("rebalance", "_env", "month")
      .write.mode("overwrite").option("maxRecordsPerFile", 5_000_000)
      .partitionBy("_env", "month").parquet(path))
     written = spark.read.schema(EXPORT_SCHEMA).parquet(path)
