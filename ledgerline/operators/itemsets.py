@@ -1,36 +1,24 @@
 """Frequent itemsets (Apriori) over (basket, item) rows, counted with joins.
 
-Level k candidates are built from the frequent (k-1)-sets that share their
-first k-2 items; each candidate is then counted by joining its items with the
-(item, basket) membership rows and keeping the baskets that matched all k
-items.  Baskets are never expanded into their subsets, so one very large
-basket costs one membership row per item, not a combinatorial number of rows.
-Only items that are frequent on their own take part beyond level 1.
+Frequent pairs are counted directly from the baskets' frequent items (see
+``ledgerline.operators.pairs``: small baskets form their pairs, large ones are
+matched against candidates), so level 2 costs about one row per pair of
+frequent items inside a small basket rather than one per candidate pair and
+basket of either item.  Level k > 2 candidates are built from the frequent
+(k-1)-sets that share their first k-2 items; each candidate is then counted by
+joining its items with the (item, basket) membership rows and keeping the
+baskets that matched all k items, so baskets are never expanded into their
+subsets.  Only items that are frequent on their own take part beyond level 1.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def pair_candidates(singles: DataFrame) -> DataFrame:
-    """Every pair of frequent items, as sorted 2-item arrays.
-
-    Items are ranked (the frequent items are few: each is in at least the
-    threshold share of baskets) and each item is paired with the items of
-    higher rank through an explode and an equi-join on the rank, so the pairs
-    are formed across tasks without a key-less join.
-    """
-    ranked = singles.select(F.col("items")[0].alias("i")).withColumn(
-        "r", F.row_number().over(Window.orderBy("i"))).checkpoint()
-    n = ranked.count()
-    partners = ranked.select("i", F.explode(F.sequence(F.col("r") + 1, F.lit(n + 1))).alias("pr")).where(
-        F.col("pr") <= n)
-    other = ranked.select(F.col("i").alias("j"), F.col("r").alias("pr"))
-    return partners.join(other, "pr").select(F.array("i", "j").alias("items"))
+from ledgerline.operators.pairs import LARGE_BASKET, pair_counts
 
 
 def extend_candidates(level: DataFrame, k: int) -> DataFrame:
@@ -42,12 +30,13 @@ def extend_candidates(level: DataFrame, k: int) -> DataFrame:
 
 
 def frequent_itemsets(membership: DataFrame, min_fraction: float, basket: str = "basket",
-                      item: str = "item") -> tuple[DataFrame, int]:
+                      item: str = "item", large: int | None = LARGE_BASKET) -> tuple[DataFrame, int]:
     """All item sets contained in at least ``min_fraction`` of the baskets.
 
     Returns (sets, n_baskets), sets having ``items`` (sorted array) and
     ``baskets`` (how many baskets contain the set).  ``membership`` holds
-    (basket, item) rows; repeats are ignored.
+    (basket, item) rows; repeats are ignored.  ``large`` is the basket size
+    above which pairs are counted through candidates (see ``pair_counts``).
     """
     rows = membership.select(F.col(basket).alias("b"), F.col(item).alias("i")).distinct().checkpoint()
     n_baskets = rows.select("b").distinct().count()
@@ -61,14 +50,17 @@ def frequent_itemsets(membership: DataFrame, min_fraction: float, basket: str =
     k = 1
     while not level.isEmpty():
         k += 1
-        candidates = (pair_candidates(level) if k == 2 else extend_candidates(level, k)).withColumn(
-            "cid", F.xxhash64("items"))
-        members = candidates.select("cid", "items", F.explode("items").alias("i"))
-        counted = (members.join(frequent_rows, "i")
-                   .groupBy("cid", "items", "b").agg(F.count(F.lit(1)).alias("hits"))
-                   .where(F.col("hits") == k)
-                   .groupBy("items").agg(F.count(F.lit(1)).alias("baskets"))
-                   .where(F.col("baskets") >= threshold))
+        if k == 2:
+            counted = pair_counts(frequent_rows.select(F.col("b").alias("basket"), F.col("i").alias("item")),
+                                  threshold, large).select(F.array("a", "b").alias("items"), "baskets")
+        else:
+            candidates = extend_candidates(level, k).withColumn("cid", F.xxhash64("items"))
+            members = candidates.select("cid", "items", F.explode("items").alias("i"))
+            counted = (members.join(frequent_rows, "i")
+                       .groupBy("cid", "items", "b").agg(F.count(F.lit(1)).alias("hits"))
+                       .where(F.col("hits") == k)
+                       .groupBy("items").agg(F.count(F.lit(1)).alias("baskets"))
+                       .where(F.col("baskets") >= threshold))
         level = counted.checkpoint()
         found.append(level)
     result = found[0]

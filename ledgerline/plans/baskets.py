@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import try_integer
+from ledgerline.operators import pairs
 from ledgerline.operators.itemsets import frequent_itemsets
+from ledgerline.operators.pairs import LARGE_BASKET, PAIR_BLOCK
 from ledgerline.plans.catalog import order_line_items
 from ledgerline.sources.tables import ShopTables
 
@@ -40,84 +42,27 @@ def approx_top_products(tables: ShopTables, top: int = 10) -> DataFrame:
                          F.col("product_id").alias("_product_id"), F.col("n").cast("double").alias("lines"))
 
 
-# Products per block when a basket is split for pair counting.
-PAIR_BLOCK = 256
-# Baskets of more products than this are large: their pairs are never all formed.
-LARGE_BASKET = 1000
-
-
 def basket_pairs(rows: DataFrame, block: int = PAIR_BLOCK, key: str = "order_id") -> DataFrame:
-    """(key, product_a, product_b) for every pair a < b of products in one group of ``key``.
-
-    A group of n products is split into ceil(n / block) blocks by a hash of
-    the product; each pair of blocks (i <= j) of a group is its own join key,
-    so a very large group is spread over many tasks, each forming at most
-    block x block pairs.  Groups of up to ``block`` products are one block.
-    """
-    sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    blocks = F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(block))).cast("int")
-    tagged = (rows.join(sizes, key).withColumn("nb", blocks)
-              .withColumn("blk", F.pmod(F.xxhash64("product_id"), F.col("nb")).cast("int")))
-    left = tagged.select(key, F.col("product_id").alias("a"), F.col("blk").alias("i"),
-                         F.explode(F.sequence(F.col("blk"), F.col("nb") - 1)).alias("j"))
-    right = tagged.select(key, F.col("product_id").alias("b"), F.col("blk").alias("j"),
-                          F.explode(F.sequence(F.lit(0), F.col("blk"))).alias("i"))
-    joined = left.join(right, [key, "i", "j"])
-    keep = ((F.col("i") < F.col("j")) & (F.col("a") != F.col("b"))) | (F.col("a") < F.col("b"))
-    return joined.where(keep).select(key, F.least("a", "b").alias("product_a"),
-                                     F.greatest("a", "b").alias("product_b"))
+    """(key, product_a, product_b) for every pair a < b of products in one group of ``key``."""
+    named = rows.select(F.col(key).alias("basket"), F.col("product_id").alias("item"))
+    return pairs.basket_pairs(named, block).select(F.col("basket").alias(key), F.col("a").alias("product_a"),
+                                                   F.col("b").alias("product_b"))
 
 
 def co_purchase_counts(rows: DataFrame, min_orders: int = 2, large: int | None = LARGE_BASKET,
                        block: int = PAIR_BLOCK) -> DataFrame:
-    """(product_a, product_b, orders): pairs a < b found together in at least ``min_orders`` baskets.
-
-    ``rows`` holds distinct (order_id, product_id) rows.  Only products in at
-    least ``min_orders`` baskets can be part of a qualifying pair, so the rest
-    are dropped first.  Baskets of up to ``large`` products form all their
-    pairs.  A larger basket never does: with ``min_orders >= 2`` a qualifying
-    pair either also occurs in a small basket, or in a second large basket.
-    So the candidates are the small baskets' pairs plus the pairs of products
-    that two large baskets share, and each candidate's count in large baskets
-    is found by joining it with the large baskets' (basket, product) rows.
-    Work then grows with the small baskets' pairs and with the output, not
-    with the square of the largest basket.  ``large=None`` forms every
-    basket's pairs (which ``min_orders < 2`` needs).
-    """
-    popular = rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_orders)
-    kept = rows.join(popular.select("product_id"), "product_id", "left_semi")
-    pair = ["product_a", "product_b"]
-    if large is None or min_orders < 2:
-        return (basket_pairs(kept, block).groupBy(*pair).agg(F.count(F.lit(1)).alias("orders"))
-                .where(F.col("orders") >= min_orders))
-    sizes = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
-    # Both branches read these rows, so they are computed once.
-    tagged = kept.join(sizes, "order_id").checkpoint()
-    small = tagged.where(F.col("n") <= large).select("order_id", "product_id")
-    big = tagged.where(F.col("n") > large).select(F.col("order_id").alias("h"), "product_id")
-    in_small = basket_pairs(small, block).groupBy(*pair).agg(F.count(F.lit(1)).alias("in_small"))
-    if big.isEmpty():
-        return in_small.select(*pair, F.col("in_small").alias("orders")).where(F.col("orders") >= min_orders)
-    shared = (big.select(F.col("h").alias("h1"), "product_id")
-              .join(big.select(F.col("h").alias("h2"), "product_id"), "product_id")
-              .where(F.col("h1") < F.col("h2"))
-              .select(F.struct("h1", "h2").alias("both"), "product_id"))
-    shared_pairs = basket_pairs(shared, block, key="both").select(*pair).distinct()
-    candidates = in_small.join(shared_pairs, pair, "full")
-    in_large = (candidates.select(*pair)
-                .join(big.select("h", F.col("product_id").alias("product_a")), "product_a")
-                .join(big.select("h", F.col("product_id").alias("product_b")), ["h", "product_b"])
-                .groupBy(*pair).agg(F.count(F.lit(1)).alias("in_large")))
-    orders = F.coalesce(F.col("in_small"), F.lit(0)) + F.coalesce(F.col("in_large"), F.lit(0))
-    return (candidates.join(in_large, pair, "left").select(*pair, orders.alias("orders"))
-            .where(F.col("orders") >= min_orders))
+    """(product_a, product_b, orders) from distinct (order_id, product_id) rows (see ``pairs.pair_counts``)."""
+    named = rows.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item"))
+    return pairs.pair_counts(named, min_orders, large, block).select(
+        F.col("a").alias("product_a"), F.col("b").alias("product_b"), F.col("baskets").alias("orders"))
 
 
 def product_co_purchase_pairs(tables: ShopTables, min_orders: int = 2, large: int | None = LARGE_BASKET,
                               block: int = PAIR_BLOCK) -> DataFrame:
     """Pairs of products bought in the same order, with the number of such orders (at least ``min_orders``).
 
-    See ``co_purchase_counts`` for how small and large baskets are counted.
+    Baskets of more than ``large`` products never form all their pairs (see
+    ``ledgerline.operators.pairs``).
     """
     return co_purchase_counts(baskets(tables), min_orders, large, block)
 

@@ -184,6 +184,33 @@ def test_co_purchase_counts_large_baskets(spark, large, min_orders):
     assert got == _pair_counts(list(baskets.values()), min_orders)
 
 
+def _frequent_sets(baskets, threshold):
+    want, size = {}, 1
+    while True:
+        counts = Counter(c for b in baskets for c in itertools.combinations(sorted(b), size))
+        level = {k: v for k, v in counts.items() if v >= threshold}
+        if not level:
+            return want
+        want.update(level)
+        size += 1
+
+
+@pytest.mark.parametrize("large", [None, 2, 3, 5])
+@pytest.mark.parametrize("min_fraction", [0.2, 0.3, 0.5])
+def test_frequent_itemsets_large_baskets(spark, large, min_fraction):
+    from ledgerline.operators.itemsets import frequent_itemsets
+    # Made-up baskets for the test: several large ones sharing a four-item set, small ones repeating
+    # parts of it, a basket with one item and repeated (basket, item) rows.
+    baskets = {1: {1, 2, 3, 4, 5, 6}, 2: {1, 2, 3, 4, 7}, 3: {1, 2, 3, 9, 10, 11}, 4: {1, 2}, 5: {2, 3},
+               6: {3, 4, 1}, 7: {8}, 8: {1, 2, 3, 4}, 9: {5, 6, 7, 1}, 10: {2, 4}}
+    rows = [(b, i) for b, items in baskets.items() for i in items] + [(1, 1), (4, 2)]
+    df = spark.createDataFrame(rows, "basket bigint, item bigint")
+    sets, n = frequent_itemsets(df, min_fraction, large=large)
+    got = {tuple(r["items"]): r["baskets"] for r in sets.collect()}
+    assert n == len(baskets)
+    assert got == _frequent_sets(list(baskets.values()), math.ceil(min_fraction * n - 1e-9))
+
+
 @pytest.mark.parametrize("large", [None, 5, 50])
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_co_purchase_pairs_brute_force(spark, folder, large):
