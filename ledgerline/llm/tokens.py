@@ -9,7 +9,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -27,8 +27,11 @@ BYTE_LETTERS = 0x100
 #: Rounds of merging in one recursive query; a word that needs more goes on in the next query.
 ROUNDS = 48
 
+#: Characters of text that a task encodes and decodes at once, unless one text is longer.
+CHUNK_CHARS = 3_000_000
+
 #: Words whose ids a Python worker keeps between batches.
-KEPT_WORDS = 1_500_000
+KEPT_WORDS = 1_000_000
 
 # Each word starts as one row per byte, with byte offsets from start to stop.  A round joins neighbouring rows
 # to the merge table, finds each word's lowest rank and joins its occurrences from left to right.  Occurrences
@@ -100,7 +103,7 @@ class WordMerger:
 
     def __init__(self, ranks: bytes):
         import duckdb
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "500MB", "temp_directory": ""})
         parsed = _parsed(ranks)
         pairs = [(parsed[token[:k]] * 65536 + parsed[token[k:]], rank) for token, rank in parsed.items()
                  for k in range(1, len(token)) if token[:k] in parsed and token[k:] in parsed]
@@ -174,6 +177,17 @@ def encode_texts(texts: list[str], ranks: bytes) -> tuple[list[np.ndarray], list
     return ids, merger.decode(ids)
 
 
+def _chunks(texts: list[str]) -> Iterator[list[str]]:
+    chunk, chars = [], 0
+    for text in texts:
+        if chunk and chars + len(text) > CHUNK_CHARS:
+            yield chunk
+            chunk, chars = [], 0
+        chunk.append(text)
+        chars += len(text)
+    yield chunk
+
+
 def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: number of ids, and SHA-256 of its ids and of the text decoded from them.
 
@@ -182,10 +196,11 @@ def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(tokenizer_dir))
 
     def digests(batch: pa.RecordBatch) -> dict[str, object]:
-        ids, decoded = encode_texts(texts_of(batch), ranks.value)
-        return {"doc_id": batch.column(0), "n_tokens": [len(x) for x in ids],
-                "ids_sha256": [hashlib.sha256(x.tobytes()).hexdigest() for x in ids],
-                "decoded_sha256": [hashlib.sha256(x).hexdigest() for x in decoded]}
+        rows: list[tuple[int, str, str]] = []
+        for texts in _chunks(texts_of(batch)):
+            rows += [(len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(decoded).hexdigest())
+                     for ids, decoded in zip(*encode_texts(texts, ranks.value))]
+        return {"doc_id": batch.column(0), **dict(zip(names[1:], zip(*rows)))}
 
     names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
