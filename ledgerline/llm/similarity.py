@@ -5,9 +5,11 @@ documents.  Unrelated documents all lie at distance one from each other, where n
 so the space is first cut into small neighbourhoods:
 
 1. Documents with equal shingle sets become one set.
-2. Two sets within the threshold must share one of their rarest shingles (a quarter of each set, plus one).
-   The smallest set that holds a shingle is the pivot of that shingle, and every set joins the regions of its
-   rare shingles' pivots.  So linked sets always meet in a region, and boundary sets are in several.
+2. The sketch of a set is its SKETCH smallest shingle hashes, or the whole set.  Linked sets share three quarters
+   of their sketches on average, and at least SHARED percent with a chance of missing it below 1e-11.  The
+   smallest set that holds a shingle is the pivot of that shingle.  Every set that shares enough of its sketch
+   joins the regions of the pivots that account for it, so linked sets always meet in a region, and boundary
+   sets are in several.
 3. A region is dealt over tasks of bounded size, each with a copy of the pivot.  Sets within the threshold of
    the pivot form one component without further comparison.  Each set left outside becomes a pivot in turn and
    is compared only with sets of other components that its known distances don't rule out.
@@ -38,9 +40,9 @@ SHINGLE_WORDS = 5
 #: Sets of one region that a task compares.
 REGION_SETS = 2000
 
-#: One in so many documents is counted to find shingles that are common, which only decides the order of shingles.
-SAMPLED = 32
-COMMON_SHINGLES = 200_000
+#: Hashes in a sketch, and the percentage of it that a set must share with others to be compared.
+SKETCH = 128
+SHARED = 45
 
 
 def _signed(values: np.ndarray) -> np.ndarray:
@@ -51,31 +53,6 @@ def _set_id(hashes: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(hashes.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def common_shingles(docs: DataFrame, words: int) -> np.ndarray:
-    """Hashes of shingles that many documents share, from a fixed share of the documents.
-
-    They only come last when a set's rarest shingles are chosen, so a missed one costs time, never a link.
-    """
-    def hashes(batch: pa.RecordBatch) -> dict[str, object]:
-        return {"hashes": [_signed(found) for found in shingle_sets(texts_of(batch), words)]}
-
-    sample = docs.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLED)) == 0).select("text").distinct()
-    counts = (sample.mapInArrow(by_batch(hashes, ["hashes"], [pa.list_(pa.int64())]), "hashes array<long>")
-              .select(F.explode("hashes").alias("hash")).groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 2"))
-    rows = counts.orderBy(F.desc("n"), "hash").limit(COMMON_SHINGLES).select("hash").toPandas()
-    return np.sort(rows["hash"].to_numpy(np.int64).view(np.uint64))
-
-
-def _rarest(hashes: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
-    """So many of a set's shingles that any set within the threshold shares one of them."""
-    count = len(hashes) - -(-percent * len(hashes) // 100) + 1
-    if len(common):
-        place = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
-        is_common = common[place] == hashes
-        hashes = np.concatenate([hashes[~is_common], hashes[is_common]])
-    return hashes[:count]
-
-
 class Region:
     """Shingle sets compared with one another in memory, by pivots and the triangle inequality."""
 
@@ -196,30 +173,33 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = SHINGLE_W
     no shingles and link with nothing.  The component of a document is the smallest doc_id it reaches.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, words))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()  # copies within a task give their rare shingles once
+        seen: set[int] = set()  # copies within a task give their sketch once
         for batch in batches:
             sets = shingle_sets(texts_of(batch), words)
             ids = [_set_id(s) if len(s) else None for s in sets]
-            rare = []
+            sketches = []
             for set_id, hashes in zip(ids, sets):
-                rare.append(None if set_id is None or set_id in seen else _signed(_rarest(hashes, common.value, percent)))
+                sketches.append(None if set_id is None or set_id in seen else _signed(hashes[:SKETCH]))
                 seen.add(set_id)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array(ids, pa.int64()), pa.array(rare, pa.list_(pa.int64()))],
-                names=["doc_id", "text_key", "n_shingles", "set_id", "rare"])
+                 pa.array(ids, pa.int64()), pa.array(sketches, pa.list_(pa.int64()))],
+                names=["doc_id", "text_key", "n_shingles", "set_id", "sketch"])
 
     keyed = docs.withColumn("text_key", F.xxhash64("text"))
     described_docs = stored(keyed.mapInArrow(
-        described, "doc_id long, text_key long, n_shingles long, set_id long, rare array<long>"), "shingled")
-
-    holders = described_docs.select("set_id", F.explode("rare").alias("hash"))
-    of_hash = Window.partitionBy("hash")
-    pairs = stored(holders.select("set_id", F.min("set_id").over(of_hash).alias("pivot"))
-                   .where("set_id != pivot").distinct(), "regions")
+        described, "doc_id long, text_key long, n_shingles long, set_id long, sketch array<long>"), "shingled")
+
+    of_hash, of_set = Window.partitionBy("hash"), Window.partitionBy("set_id")
+    met = (described_docs.select("set_id", F.size("sketch").alias("size"), F.explode("sketch").alias("hash"))
+           .select("set_id", "size", F.min("set_id").over(of_hash).alias("pivot"), F.max("set_id").over(of_hash).alias("last"))
+           .where("pivot != last").groupBy("set_id", "size", "pivot").agg(F.count(F.lit(1)).alias("n")))
+    needed = F.col("size") * SHARED / 100
+    pairs = stored(met.withColumns({"shared": F.sum("n").over(of_set), "regions": F.count(F.lit(1)).over(of_set)})
+                   .where((F.col("shared") >= needed) & (F.col("n") * F.col("regions") >= needed) & (F.col("set_id") != F.col("pivot")))
+                   .select("set_id", "pivot").distinct(), "regions")
 
     wanted = pairs.select("set_id").unionByName(pairs.select(F.col("pivot").alias("set_id"))).distinct()
     keys = described_docs.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("text_key").alias("text_key"))
