@@ -27,10 +27,12 @@ from ledgerline.llm.shingles import shingle_sets
 from ledgerline.llm.tables import read_table, texts_of
 
 #: Labelled documents that the model is fitted on: at most so many toxic ones and four times as many clean ones,
-#: none longer than TRAINING_CHARS characters; FIELD_TEXTS of them give the tokens that the field is fitted on.
-TRAINING_TOXIC = 2000
+#: none longer than TRAINING_CHARS characters; the first FIELD_WORDS words of FIELD_TEXTS of them train the field.
+TRAINING_TOXIC = 1200
 TRAINING_CHARS = 20_000
-FIELD_TEXTS = 600
+FIELD_TEXTS = 240
+
+FIELD_WORDS = 400
 
 BEGINNINGS = (4, 5, 6)
 WORD = re.compile(r"[^\W\d_]+")
@@ -171,8 +173,8 @@ def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
     sample = sample[:FIELD_TEXTS // 2] + sample[FIELD_TEXTS // 2:][-FIELD_TEXTS // 2:]
     chain = ChainModel(np.zeros((LEVELS, 2)), np.zeros((2, 2)))
     if sample:
-        chain = fit([levels[i][:500, None] for i in sample],
-                    [((levels[i][:500] > 0) & (toxic[i] == 1)).astype(np.int64) for i in sample], LEVELS, 2, rounds=80)
+        chain = fit([levels[i][:FIELD_WORDS, None] for i in sample],
+                    [((levels[i][:FIELD_WORDS] > 0) & (toxic[i] == 1)).astype(np.int64) for i in sample], LEVELS, 2, rounds=50)
     model = ToxicityModel(found, chain)
     signals = np.array([min(10.0, -model.clean_chance(row)[0]) for row in levels])
     model.slope, model.offset = calibrate(signals, np.array(toxic, float))
