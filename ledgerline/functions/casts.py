@@ -42,7 +42,13 @@ def _blank_to_null(text: Column | str) -> Column:
     return F.nullif(trimmed, F.lit(""))
 
 
-def _strict(text: Column | str, type_name: str, what: str) -> Column:
+# The forms of text that the load reads; blanks around it are trimmed first.  An amount has at most nine decimals.
+AMOUNT_FORM = r"\A[+-]?([0-9]+(\.[0-9]{0,9})?|\.[0-9]{1,9})([eE][+-]?[0-9]+)?\z"
+INTEGER_FORM = r"\A[+-]?[0-9]+\z"
+TIME_FORM = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
+
+
+def _strict(text: Column | str, type_name: str, what: str, form: str) -> Column:
     """``text`` read as ``type_name``; text that is neither blank nor readable fails the job.
 
     The failure is an explicit ``raise_error``, so the rule holds whatever the
@@ -50,23 +56,23 @@ def _strict(text: Column | str, type_name: str, what: str) -> Column:
     """
     blank_free = _blank_to_null(text)
     value = blank_free.try_cast(type_name)
-    bad = blank_free.isNotNull() & value.isNull()
+    bad = blank_free.isNotNull() & (value.isNull() | ~blank_free.rlike(form))
     return F.when(bad, F.raise_error(F.concat(F.lit(f"cannot read {what} from text: "), blank_free))).otherwise(value)
 
 
 def to_amount(text: Column | str) -> Column:
     """Exact decimal(38,9) from shop text; NULL and '' give NULL, malformed text fails the job."""
-    return _strict(text, AMOUNT_TYPE, "an amount")
+    return _strict(text, AMOUNT_TYPE, "an amount", AMOUNT_FORM)
 
 
 def to_integer(text: Column | str) -> Column:
     """64-bit integer from shop text; NULL and '' give NULL, '1.5' or 'abc' fail the job."""
-    return _strict(text, "bigint", "an integer")
+    return _strict(text, "bigint", "an integer", INTEGER_FORM)
 
 
 def to_timestamp(text: Column | str) -> Column:
     """Wall-clock timestamp from 'yyyy-MM-dd HH:mm:ss' (or 'yyyy-MM-dd') text; '' gives NULL, bad text fails."""
-    return _strict(text, "timestamp_ntz", "a timestamp")
+    return _strict(text, "timestamp_ntz", "a timestamp", TIME_FORM)
 
 
 def try_amount(text: Column | str) -> Column:

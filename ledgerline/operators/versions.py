@@ -72,29 +72,18 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], version: str = VERSION_CO
     return numbered.where(F.col(ROW_NUMBER) == 1).drop(ROW_NUMBER)
 
 
-# Most keys with several versions for which compaction ranks only those keys
-# (their ids broadcast behind a count); with more, every row is ranked.  A key
-# of two bigints costs some 60-80 bytes in the broadcast hash relation, so the
-# broadcast stays under about 80 MB per executor.
-DUPLICATE_KEY_LIMIT = 1_000_000
-
-
 def compact_versions(df: DataFrame, keys: Sequence[str], version: str = VERSION_COLUMN,
-                     first_tie: str | None = "product_categories", limit: int = DUPLICATE_KEY_LIMIT) -> DataFrame:
+                     first_tie: str | None = "product_categories") -> DataFrame:
     """Same rows as ``latest_per_key``, touching only keys that have more than one row.
 
-    A compacted table plus one appended batch has few duplicated keys: they
-    are found by an aggregate over the key columns alone and counted; if at
-    most ``limit``, they are broadcast, rows of all other keys pass through a
-    map-side anti-join unchanged, and only the duplicated keys are ranked.
-    Otherwise every key is ranked (``latest_per_key``).
+    A compacted table plus one appended batch has few duplicated keys.  An
+    aggregate over the key columns alone finds them, and only their rows are
+    ranked; the planner chooses how to join them by their size.
     """
     keys = list(keys)
     duplicated = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
                   .where(F.col("_copies") > 1).select(*(F.col(k).alias(f"_dup_{k}") for k in keys)))
-    if limit <= 0 or duplicated.limit(limit + 1).count() > limit:
-        return latest_per_key(df, keys, version, first_tie)
-    dup = F.broadcast(duplicated)
+    dup = duplicated
     same_key = None
     for k in keys:
         cond = df[k].eqNullSafe(dup[f"_dup_{k}"])

@@ -23,6 +23,15 @@ ORDER_LOAD_COLUMNS: tuple[str, ...] = LOAD_COLUMNS[:LOAD_COLUMNS.index("order_it
 ITEM_LOAD_COLUMNS: tuple[str, ...] = LOAD_COLUMNS[LOAD_COLUMNS.index("order_item_id"):LOAD_COLUMNS.index("product_categories")]
 
 
+def _joined(parent: str) -> Column:
+    """Always true, but known only once an attribute row has met its order or item.
+
+    It keeps a filter on a typed column above that join.  Below it, the strict cast would also read, and fail on,
+    attribute rows of deleted orders and items.
+    """
+    return F.hash(parent) >= F.lit(-2 ** 31)
+
+
 def typed_column(name: str, tolerant: bool = False) -> Column:
     """The load column ``name`` computed from the raw extract's columns.
 
@@ -46,6 +55,9 @@ def typed_column(name: str, tolerant: bool = False) -> Column:
         expr = to_timestamp(name)
     else:
         expr = F.col(name)
+    if name in AMOUNT_COLUMNS or name in INTEGER_COLUMNS or name == "paid_date":
+        parent = "post_date" if name in ORDER_LOAD_COLUMNS else "order_item_type"
+        expr = F.when(_joined(parent), expr)
     return expr.cast(_TYPES[name]).alias(name)
 
 

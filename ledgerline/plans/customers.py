@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import normalized_text
+from ledgerline.functions import normalized_text, try_amount
 from ledgerline.operators.graph import connected_components
 from ledgerline.plans.catalog import picked_attributes
 from ledgerline.schema import ORDER_POST_TYPE
@@ -45,12 +45,12 @@ def customer_identity_clusters(tables: ShopTables) -> DataFrame:
         F.col("entity").alias("order_id"), F.col("component").alias("cluster_id"), "cluster_size")
 
 
-def approx_distinct_customers_per_day(tables: ShopTables, relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct customer emails per order day (HyperLogLog++ sketch per day)."""
+def approx_distinct_customers_per_day(tables: ShopTables, precision: int = 14) -> DataFrame:
+    """Estimated distinct customer emails per order day (one HyperLogLog sketch of 2**precision cells per day)."""
     orders = shop_orders_with(tables, ["_billing_email"]).withColumn("email", normalized_text("_billing_email"))
     return (orders.where(_filled(F.col("email")))
             .groupBy(F.to_date("post_date").alias("day"))
-            .agg(F.approx_count_distinct("email", relative_error).cast("double").alias("customers")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("email", F.lit(precision))).cast("double").alias("customers")))
 
 
 def approx_order_total_quantiles(tables: ShopTables, accuracy: int = 10000) -> DataFrame:
@@ -59,7 +59,7 @@ def approx_order_total_quantiles(tables: ShopTables, accuracy: int = 10000) -> D
     Totals that are not numbers leave their order out, like NULL and ''.
     """
     orders = shop_orders_with(tables, ["_order_total", "_order_currency"])
-    amount = F.nullif(F.trim("_order_total"), F.lit("")).try_cast("double")
+    amount = try_amount("_order_total").cast("double")
     typed = orders.select(F.col("_order_currency").alias("order_currency"), amount.alias("amount")).where(
         F.col("amount").isNotNull())
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)

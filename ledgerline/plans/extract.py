@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import decode_status, read_integer
 from ledgerline.operators.eav import pivot_attributes
-from ledgerline.operators.lines import in_window, window_filter
+from ledgerline.operators.lines import in_window
 from ledgerline.schema import (
     CATEGORY_TAXONOMY,
     EXTRACT_COLUMNS,
@@ -49,33 +49,25 @@ from ledgerline.schema import (
 from ledgerline.sources.tables import ShopTables
 
 
-# Most entity ids a window may have for its attribute rows to be picked by a
-# broadcast semi-join at the scan, and the largest share of all posts it may
-# cover; larger windows aggregate all attribute rows and join afterwards.
-WINDOW_BROADCAST_LIMIT = 2_000_000
-WINDOW_SHARE_LIMIT = 0.2
-# Below this many posts, reading every attribute row costs less than the
-# extra counting jobs of the short-window path.
-WINDOW_MIN_POSTS = 1_000_000
+# One post can hold a large share of all attribute rows (a payment retry loop), so its rows are spread over this
+# many join keys when a window's rows are picked.
+POST_SALTS = 8
 
 
-def bounded_ids(ids: DataFrame, limit: int) -> DataFrame | None:
-    """``ids`` if it has at most ``limit`` rows (one counting job), else None."""
-    return ids if limit > 0 and ids.limit(limit + 1).count() <= limit else None
+def _rows_of_posts(meta: DataFrame, posts: DataFrame) -> DataFrame:
+    """The attribute rows of ``posts``, picked before the pivot; the planner broadcasts the ids of a short window."""
+    ids = posts.select(F.col("ID").alias("post_id"), F.explode(F.sequence(F.lit(0), F.lit(POST_SALTS - 1))).alias("salt"))
+    salted = meta.withColumn("salt", F.pmod(F.hash("meta_key", "meta_value"), F.lit(POST_SALTS)))
+    return salted.join(ids, ["post_id", "salt"], "left_semi").drop("salt")
 
 
-def order_attributes(tables: ShopTables, start=None, end=None, window_ids: DataFrame | None = None) -> DataFrame:
-    """One row per post with at least one attribute row, optionally only posts dated in [start, end].
-
-    ``window_ids`` (the window's post ids, known to be few) restricts the
-    attribute rows at the scan with a broadcast semi-join before the pivot.
-    """
+def order_attributes(tables: ShopTables, start=None, end=None) -> DataFrame:
+    """One row per post with at least one attribute row, optionally only posts dated in [start, end]."""
     posts = tables.posts.select("ID", "post_date", "post_status")
+    meta = tables.postmeta.select("post_id", "meta_key", "meta_value")
     if start is not None and end is not None:
         posts = in_window(posts, "post_date", start, end)
-    meta = tables.postmeta.select("post_id", "meta_key", "meta_value")
-    if window_ids is not None:
-        meta = meta.join(F.broadcast(window_ids.select(F.col("ID").alias("post_id"))), "post_id", "left_semi")
+        meta = _rows_of_posts(meta, posts)
     wide = pivot_attributes(meta, "post_id", ORDER_ATTRIBUTES)
     joined = posts.join(wide, posts["ID"] == wide["post_id"], "inner")
     columns = {c: F.col(c) for _, c in ORDER_ATTRIBUTES}
@@ -85,20 +77,13 @@ def order_attributes(tables: ShopTables, start=None, end=None, window_ids: DataF
     return joined.select(*(columns[c].alias(c) for c in ORDER_COLUMNS))
 
 
-def item_attributes(tables: ShopTables, order_ids: DataFrame | None = None,
-                    limit: int = WINDOW_BROADCAST_LIMIT) -> DataFrame:
-    """One row per order item with at least one attribute row; values stay text.
-
-    ``order_ids`` (few order ids, as ``ID``) keeps only those orders' items;
-    if their item ids are few too, attribute rows are picked at the scan.
-    """
+def item_attributes(tables: ShopTables, posts: DataFrame | None = None) -> DataFrame:
+    """One row per order item with at least one attribute row, optionally only items of ``posts``; values stay text."""
     items = tables.order_items.select("order_id", "order_item_id", "order_item_name", "order_item_type")
     meta = tables.order_itemmeta.select("order_item_id", "meta_key", "meta_value")
-    if order_ids is not None:
-        items = items.join(F.broadcast(order_ids.select(F.col("ID").alias("order_id"))), "order_id", "left_semi")
-        item_ids = bounded_ids(items.select("order_item_id"), limit)
-        if item_ids is not None:
-            meta = meta.join(F.broadcast(item_ids), "order_item_id", "left_semi")
+    if posts is not None:
+        items = items.join(posts.select(F.col("ID").alias("order_id")), "order_id", "left_semi")
+        meta = meta.join(items.select("order_item_id"), "order_item_id", "left_semi")
     wide = pivot_attributes(meta, "order_item_id", ITEM_ATTRIBUTES)
     return items.join(wide, "order_item_id", "inner").select("order_id", *ITEM_COLUMNS)
 
@@ -132,77 +117,19 @@ def product_categories(tables: ShopTables) -> DataFrame:
             .select("name", "meta_value"))
 
 
-def window_post_ids(tables: ShopTables, start, end, limit: int = WINDOW_BROADCAST_LIMIT,
-                    share: float = WINDOW_SHARE_LIMIT, min_posts: int = WINDOW_MIN_POSTS) -> DataFrame | None:
-    """The ids of posts dated in [start, end] if they are at most ``limit`` and ``share`` of all posts
-    (and there are at least ``min_posts`` posts), else None.
-
-    Both counts come from one pass over the posts' date column.
-    """
-    if limit <= 0:
-        return None
-    counts = tables.posts.agg(F.count(F.lit(1)).alias("all"),
-                              F.count(F.when(window_filter("post_date", start, end), 1)).alias("window")).first()
-    if counts["all"] < min_posts or counts["window"] > limit or counts["window"] > share * counts["all"]:
-        return None
-    return in_window(tables.posts, "post_date", start, end).select("ID")
-
-
-def window_product_categories(history: ShopTables, window_posts: DataFrame, items: DataFrame,
-                              limit: int = WINDOW_BROADCAST_LIMIT) -> DataFrame:
-    """The category map restricted to the product ids of a short window's items.
-
-    A product id text that a shop order of the window itself carries is
-    ordered by definition; only the window's other product ids (seen only on
-    refunds, say) are looked up in the whole history, and only if they and
-    their attribute rows are few (each broadcast behind a count).  Otherwise
-    the full map is built.  Same result as ``product_categories`` for these
-    items' lines.
-    """
-    shop = window_posts.where(F.col("post_type") == F.lit(ORDER_POST_TYPE)).select(F.col("ID").alias("order_id"))
-    products = items.where(F.col("_product_id").isNotNull()).select("order_id",
-                                                                     F.col("_product_id").alias("meta_value"))
-    known = products.join(F.broadcast(shop), "order_id", "left_semi").select("meta_value").distinct()
-    unknown = bounded_ids(products.select("meta_value").distinct().join(known, "meta_value", "left_anti"), limit)
-    if unknown is None:
-        return product_categories(history)
-    rows = bounded_ids(history.order_itemmeta.where(F.col("meta_key") == F.lit("_product_id"))
-                       .join(F.broadcast(unknown), "meta_value", "left_semi")
-                       .select("order_item_id", "meta_value"), limit)
-    if rows is None:
-        return product_categories(history)
-    item_orders = history.order_items.select("order_item_id", "order_id").join(
-        F.broadcast(rows.select("order_item_id")), "order_item_id", "left_semi")
-    orders = history.posts.where(F.col("post_type") == F.lit(ORDER_POST_TYPE)).select(F.col("ID").alias("order_id"))
-    shop_items = orders.join(F.broadcast(item_orders), "order_id").select("order_item_id")
-    found = rows.join(shop_items, "order_item_id", "left_semi").select("meta_value")
-    ordered = known.unionByName(found).distinct()
-    links = category_links(history)
-    return (ordered.join(links, read_integer(ordered["meta_value"]) == links["object_id"], "inner")
-            .select("name", "meta_value"))
-
-
-def extract_order_lines(tables: ShopTables, start, end, catalog: ShopTables | None = None,
-                        limit: int = WINDOW_BROADCAST_LIMIT, share: float = WINDOW_SHARE_LIMIT,
-                        min_posts: int = WINDOW_MIN_POSTS) -> DataFrame:
+def extract_order_lines(tables: ShopTables, start, end, catalog: ShopTables | None = None) -> DataFrame:
     """Raw order lines for orders dated in [start, end]: 37 text-valued columns.
 
-    ``catalog`` supplies the tables the category map is built from when
-    ``tables`` hold only some orders (the map needs every order ever placed).
-    In a shop of at least ``min_posts`` posts, a window of at most ``limit``
-    posts and ``share`` of all posts (an incremental sync) reads only its own
-    attribute rows; a larger one (a backfill) pivots everything first.
+    ``catalog`` supplies the tables the category map is built from when ``tables`` hold only some orders (the map
+    needs every order ever placed).  A line without a product gets a join key of its own that matches nothing, so
+    shipping, tax and coupon lines don't meet in one task.
     """
-    ids = window_post_ids(tables, start, end, limit, share, min_posts)
-    orders = order_attributes(tables, start, end, ids)
-    items = item_attributes(tables, ids, limit)
+    orders = order_attributes(tables, start, end)
+    items = item_attributes(tables, in_window(tables.posts, "post_date", start, end))
     lines = orders.join(items, orders["id"] == items["order_id"], "inner").drop(items["order_id"])
-    if ids is None:
-        categories = product_categories(catalog or tables)
-    else:
-        window_posts = tables.posts.join(F.broadcast(ids), "ID", "left_semi")
-        categories = window_product_categories(catalog or tables, window_posts, items, limit)
-    joined = lines.join(categories, lines["_product_id"] == categories["meta_value"], "left")
+    categories = product_categories(catalog or tables)
+    product = F.coalesce(lines["_product_id"], F.concat(F.lit("\0"), lines["order_item_id"].cast("string")))
+    joined = lines.join(categories, product == categories["meta_value"], "left")
     return joined.select(*(F.col(c) for c in EXTRACT_COLUMNS[:-1]), F.col("name").alias("product_categories"))
 
 

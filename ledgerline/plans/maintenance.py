@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from ledgerline.functions import format_month, normalized_text
 from ledgerline.schema import ADDRESS_KEYS, LOAD_COLUMNS, LOAD_SCHEMA, SOURCE_SCHEMAS
-from ledgerline.sinks.tables import append_rows, qualified, replace_table, store_table, validate_identifier
+from ledgerline.sinks.tables import append_rows, qualified, refuse_other_store, replace_table, store_table
 from ledgerline.sources.tables import ShopTables, check_schema
 
 
@@ -21,7 +21,9 @@ def route_by_store(spark: SparkSession, lines: DataFrame, base: str, folder: str
     """
     envs = [r["_env"] for r in lines.select("_env").distinct().collect()]
     for env in envs:
-        validate_identifier(env)
+        refuse_other_store(spark, qualified(database, store_table(base, env)), env)
+    if len({env.lower() for env in envs}) < len(envs):
+        raise ValueError(f"store names that differ only in case would share a table: {sorted(envs)}")
     report = []
     for env in sorted(envs):
         table = store_table(base, env)
@@ -45,7 +47,7 @@ def export_by_month(spark: SparkSession, lines: DataFrame, path: str) -> DataFra
     """
     (lines.withColumn("month", format_month("post_date"))
      .hint("rebalance", "_env", "month")
-     .write.mode("overwrite").option("maxRecordsPerFile", 5_000_000)
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").option("maxRecordsPerFile", 5_000_000)
      .partitionBy("_env", "month").parquet(path))
     written = spark.read.schema(EXPORT_SCHEMA).parquet(path)
     return written.groupBy("_env", "month").agg(F.count(F.lit(1)).alias("rows"))

@@ -67,9 +67,9 @@ def conflicting_attribute_values(tables: ShopTables) -> DataFrame:
 
 
 # Shapes of the text each load cast accepts (values are trimmed first).
-AMOUNT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+AMOUNT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 AMOUNT_KEYS = {"postmeta": ("_order_shipping", "_order_total", "_order_tax"), "order_itemmeta": ("_line_total",)}
 INTEGER_KEYS = {"order_itemmeta": ("_product_id", "_variation_id", "_qty")}
 TIME_KEYS = {"postmeta": ("_paid_date",)}

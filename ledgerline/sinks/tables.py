@@ -40,6 +40,15 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name.replace("`", ""))
 
 
+def refuse_other_store(spark: SparkSession, name: str, env: str) -> None:
+    """Fail if table ``name`` holds lines of a store other than ``env``.
+
+    Table names ignore case, so stores named EN and en would otherwise share a table and replace each other's lines.
+    """
+    if table_exists(spark, name) and not spark.table(name).where(F.col("_env") != F.lit(env)).isEmpty():
+        raise ValueError(f"table {name} belongs to another store than {env!r}")
+
+
 def table_location(spark: SparkSession, name: str) -> str:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Location").collect()
     if not rows:

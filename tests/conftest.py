@@ -1,25 +1,12 @@
-"""Shared fixtures: one local Spark session and a DuckDB view of the test tables."""
+"""One local Spark session for all tests."""
 
 from __future__ import annotations
 
-import os
 import tempfile
-from collections import Counter
-from decimal import Decimal
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-SHOP_TABLES = ("posts", "postmeta", "order_items", "order_itemmeta", "terms", "term_taxonomy",
-               "term_relationships", "loaded_lines")
-
-
-def data_dir(name: str) -> str:
-    """A folder of test tables under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1, odd)."""
-    return os.path.join(DATA_DIR, name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -34,40 +21,3 @@ def spark():
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-", dir="/tmp"))
     yield session
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for name in sorted(os.listdir(folder)):
-        if name.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{os.path.join(folder, name)}')")
-    return con
-
-
-def _norm(value):
-    if value is None:
-        return None
-    if isinstance(value, bool):
-        return value
-    if isinstance(value, (int, Decimal)):
-        return Decimal(value).quantize(Decimal("0.000001"))
-    if isinstance(value, float):
-        return Decimal(repr(round(value, 6))).quantize(Decimal("0.000001"))
-    if isinstance(value, (list, tuple)):
-        return tuple(_norm(v) for v in value)
-    return value
-
-
-def normalized(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in row) for row in rows)
-
-
-def assert_same_rows(df, sql: str, folder: str) -> None:
-    """The DataFrame holds exactly the rows (as a multiset) of ``sql`` run by DuckDB over ``folder``."""
-    got = normalized(df.collect())
-    want = normalized(duck(folder).sql(sql).fetchall())
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
-        f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}")

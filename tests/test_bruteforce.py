@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from conftest import data_dir, duck
+from table_checks import data_dir, duck
 from ledgerline.jobs import reports
 from ledgerline.plans.baskets import BASKETS_SQL
 
@@ -158,7 +158,7 @@ def test_basket_pairs_any_block_size(spark, block):
 def test_co_purchase_pairs_any_split(spark, large, block):
     from ledgerline.plans.baskets import CO_PURCHASE_PAIRS_SQL, product_co_purchase_pairs
     from ledgerline.sources import read_shop_tables
-    from conftest import assert_same_rows
+    from table_checks import assert_same_rows
     tables = read_shop_tables(spark, data_dir("sf0.01"))
     assert_same_rows(product_co_purchase_pairs(tables, large=large, block=block), CO_PURCHASE_PAIRS_SQL,
                      data_dir("sf0.01"))

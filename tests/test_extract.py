@@ -5,8 +5,9 @@ import datetime as dt
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir
+from table_checks import assert_same_rows, data_dir
 from ledgerline.plans.conform import conform_order_lines
 from ledgerline.plans.extract import (
     ITEM_ATTRIBUTES_SQL,
@@ -70,8 +71,30 @@ def test_date_filter_reaches_posts_scan(spark):
     assert "PythonUDF" not in plan and "CartesianProduct" not in plan
 
 
-@pytest.mark.parametrize("limit", [0, 10, 1_000_000])
-def test_window_restriction_does_not_change_lines(spark, limit):
+@pytest.mark.parametrize("start", ["2018-01-01", "2021-11-15", "2021-11-30"])
+def test_lines_of_long_and_short_windows(spark, start):
     tables = read_shop_tables(spark, data_dir("odd"))
-    df = extract_order_lines(tables, "2021-11-15", "2021-12-01", limit=limit, share=1.0, min_posts=0)
-    assert_same_rows(df, extracted_lines_sql("2021-11-15", "2021-12-01"), data_dir("odd"))
+    df = extract_order_lines(tables, start, "2021-12-01")
+    assert_same_rows(df, extracted_lines_sql(start, "2021-12-01"), data_dir("odd"))
+
+
+def _joins(spark, df):
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return [line.split("Join", 1)[1].split(",")[0] for line in plan.splitlines() if "Join " in line]
+
+
+def test_one_day_and_all_history_have_one_plan(spark):
+    tables = read_shop_tables(spark, data_dir("sf0.01"))
+    day, everything = (extract_order_lines(tables, start, "2021-12-01") for start in ("2021-11-30", "2018-01-01"))
+    assert _joins(spark, day) == _joins(spark, everything)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_typed_columns_can_be_filtered(spark, folder):
+    lines = conform_order_lines(extract_order_lines(read_shop_tables(spark, data_dir(folder)), "2018-01-01", "2021-12-01"),
+                                "EN", dt.datetime(2022, 1, 1))
+    rows = lines.collect()
+    for column, bound in [("order_total", 100), ("order_tax", 1), ("order_shipping", 1), ("_line_total", 10), ("_qty", 1),
+                          ("_product_id", 105), ("_variation_id", 0), ("paid_date", dt.datetime(2020, 1, 1))]:
+        expected = sum(row[column] is not None and row[column] > bound for row in rows)
+        assert lines.where(F.col(column) > F.lit(bound)).count() == expected, column

@@ -118,12 +118,11 @@ def test_malformed_bound_is_refused(spark, warehouse):
         sync_store(spark, shop(spark), "EN", "2021-11-01'; --", "2021-12-01", database=database, folder=folder)
 
 
-@pytest.mark.parametrize("limit", [1, 3, 100])
-def test_golden_lines_through_the_short_window_path(spark, limit):
-    tables = shop(spark)
-    wide = conform_order_lines(extract_order_lines(tables, "2021-11-01", "2021-12-01", limit=0), "EN",
-                               dt.datetime(2021, 12, 1, 12))
-    short_window = extract_order_lines(tables, "2021-11-01", "2021-12-01", limit=limit, share=1.0, min_posts=0)
-    short = conform_order_lines(short_window, "EN", dt.datetime(2021, 12, 1, 12))
-    assert wide.exceptAll(short).isEmpty() and short.exceptAll(wide).isEmpty()
-    assert short.count() == len(EXPECTED_LINES)
+def test_stores_whose_names_differ_in_case_stay_apart(spark, warehouse):
+    database, folder = warehouse
+    window = ("2021-11-01", "2021-12-01")
+    sync_store(spark, shop(spark), "EN", *window, database=database, folder=f"{folder}/upper")
+    before = spark.table(f"{database}.order_lines_EN").count()
+    with pytest.raises(ValueError):
+        sync_store(spark, shop(spark), "en", *window, database=database, folder=f"{folder}/lower")
+    assert spark.table(f"{database}.order_lines_EN").count() == before > 0

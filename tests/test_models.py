@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from ledgerline.plans import models
 from ledgerline.sources import read_shop_tables
 

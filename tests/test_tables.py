@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from ledgerline.plans.maintenance import route_by_store
 from ledgerline.plans.sync import compact_table
 from ledgerline.schema import LOAD_COLUMNS, STORE_LINE_KEY

@@ -66,9 +66,9 @@ def test_spread_numbering_of_one_hot_key(spark):
 
 
 @settings(max_examples=10, deadline=None)
-@given(rows, st.sampled_from([0, 1, 2, 100]))
-def test_compaction_of_duplicated_keys_only(spark, data, limit):
+@given(rows)
+def test_compaction_of_duplicated_keys_only(spark, data):
     from ledgerline.operators.versions import compact_versions
     df = spark.createDataFrame(data, SCHEMA)
-    assert _sorted(compact_versions(df, ["k"], first_tie="cat", limit=limit)) == _sorted(
+    assert _sorted(compact_versions(df, ["k"], first_tie="cat")) == _sorted(
         latest_per_key(df, ["k"], first_tie="cat"))
