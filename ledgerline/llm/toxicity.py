@@ -34,7 +34,10 @@ FIELD_TEXTS = 240
 
 FIELD_WORDS = 400
 
-BEGINNINGS = (4, 5, 6)
+#: Telling words are a few in a thousand, so the pull of their weights towards zero must be weaker still.
+FIELD_PENALTY = 1e-6
+
+BEGINNINGS = (5, 6)
 WORD = re.compile(r"[^\W\d_]+")
 
 #: Evidence is a likelihood ratio, in levels of EVIDENCE_STEP above what chance gives among all words tried.
@@ -174,7 +177,11 @@ def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
     chain = ChainModel(np.zeros((LEVELS, 2)), np.zeros((2, 2)))
     if sample:
         chain = fit([levels[i][:FIELD_WORDS, None] for i in sample],
-                    [((levels[i][:FIELD_WORDS] > 0) & (toxic[i] == 1)).astype(np.int64) for i in sample], LEVELS, 2, rounds=50)
+                    [((levels[i][:FIELD_WORDS] > 0) & (toxic[i] == 1)).astype(np.int64) for i in sample], LEVELS, 2, rounds=50,
+                    penalty=FIELD_PENALTY)
+        seen = np.bincount(np.concatenate([levels[i][:FIELD_WORDS] for i in sample]), minlength=LEVELS) > 0
+        for level in np.flatnonzero(~seen[2:]) + 2:  # evidence that no sample word has counts like the next lower
+            chain.emission[level] = chain.emission[level - 1]
     model = ToxicityModel(found, chain)
     signals = np.array([min(10.0, -model.clean_chance(row)[0]) for row in levels])
     model.slope, model.offset = calibrate(signals, np.array(toxic, float))
