@@ -18,7 +18,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.pairs import LARGE_BASKET, pair_counts
+from ledgerline.operators.pairs import pair_counts
 
 
 def extend_candidates(level: DataFrame, k: int) -> DataFrame:
@@ -30,13 +30,12 @@ def extend_candidates(level: DataFrame, k: int) -> DataFrame:
 
 
 def frequent_itemsets(membership: DataFrame, min_fraction: float, basket: str = "basket",
-                      item: str = "item", large: int | None = LARGE_BASKET) -> tuple[DataFrame, int]:
+                      item: str = "item") -> tuple[DataFrame, int]:
     """All item sets contained in at least ``min_fraction`` of the baskets.
 
     Returns (sets, n_baskets), sets having ``items`` (sorted array) and
     ``baskets`` (how many baskets contain the set).  ``membership`` holds
-    (basket, item) rows; repeats are ignored.  ``large`` is the basket size
-    above which pairs are counted through candidates (see ``pair_counts``).
+    (basket, item) rows; repeats are ignored.
     """
     rows = membership.select(F.col(basket).alias("b"), F.col(item).alias("i")).distinct().checkpoint()
     n_baskets = rows.select("b").distinct().count()
@@ -52,7 +51,7 @@ def frequent_itemsets(membership: DataFrame, min_fraction: float, basket: str =
         k += 1
         if k == 2:
             counted = pair_counts(frequent_rows.select(F.col("b").alias("basket"), F.col("i").alias("item")),
-                                  threshold, large).select(F.array("a", "b").alias("items"), "baskets")
+                                  threshold).select(F.array("a", "b").alias("items"), "baskets")
         else:
             candidates = extend_candidates(level, k).withColumn("cid", F.xxhash64("items"))
             members = candidates.select("cid", "items", F.explode("items").alias("i"))

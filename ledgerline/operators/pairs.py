@@ -1,13 +1,9 @@
-"""Pairs of items that occur together in baskets, counted without forming all pairs of a large basket.
+"""Pairs of items that occur together in baskets.
 
-Rows are distinct (basket, item) pairs.  Small baskets form their pairs,
-spread over hash blocks so no task forms more than block x block pairs.  A
-large basket never does: a pair counted in at least two baskets either also
-occurs in a small basket, or in two large ones, so the candidates are the
-small baskets' pairs plus the pairs of items that two large baskets share,
-and each candidate's count in large baskets comes from a join with their
-(basket, item) rows.  Work grows with the small baskets' pairs and with the
-output, not with the square of the largest basket.
+Rows are distinct (basket, item) pairs.  Every basket is split into blocks of
+items by a hash, and each pair of blocks is a join key of its own, so no task
+forms more than block x block pairs, however large a basket is.  Pairs are
+counted before they are exchanged.
 """
 
 from __future__ import annotations
@@ -17,8 +13,6 @@ from pyspark.sql import functions as F
 
 # Items per block when a basket is split for pair forming.
 PAIR_BLOCK = 256
-# Baskets of more items than this are large: their pairs are never all formed.
-LARGE_BASKET = 1000
 
 
 def basket_pairs(rows: DataFrame, block: int = PAIR_BLOCK, key: str = "basket") -> DataFrame:
@@ -42,39 +36,14 @@ def basket_pairs(rows: DataFrame, block: int = PAIR_BLOCK, key: str = "basket")
     return joined.where(keep).select(key, F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
 
 
-def pair_counts(rows: DataFrame, min_baskets: int = 2, large: int | None = LARGE_BASKET,
-                block: int = PAIR_BLOCK) -> DataFrame:
+def pair_counts(rows: DataFrame, min_baskets: int = 2, block: int = PAIR_BLOCK) -> DataFrame:
     """(a, b, baskets): item pairs a < b found together in at least ``min_baskets`` baskets.
 
     ``rows`` holds distinct (basket, item) rows.  Items in fewer than
     ``min_baskets`` baskets cannot be part of a qualifying pair and are
-    dropped first.  ``large=None`` (or ``min_baskets < 2``, which needs every
-    pair) forms the pairs of every basket.
+    dropped first.
     """
     popular = rows.groupBy("item").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_baskets)
     kept = rows.join(popular.select("item"), "item", "left_semi")
-    pair = ["a", "b"]
-    if large is None or min_baskets < 2:
-        return (basket_pairs(kept, block).groupBy(*pair).agg(F.count(F.lit(1)).alias("baskets"))
-                .where(F.col("baskets") >= min_baskets))
-    sizes = kept.groupBy("basket").agg(F.count(F.lit(1)).alias("n"))
-    # Both branches read these rows, so they are computed once.
-    tagged = kept.join(sizes, "basket").checkpoint()
-    small = tagged.where(F.col("n") <= large).select("basket", "item")
-    big = tagged.where(F.col("n") > large).select(F.col("basket").alias("h"), "item")
-    in_small = basket_pairs(small, block).groupBy(*pair).agg(F.count(F.lit(1)).alias("in_small"))
-    if big.isEmpty():
-        return in_small.select(*pair, F.col("in_small").alias("baskets")).where(F.col("baskets") >= min_baskets)
-    shared = (big.select(F.col("h").alias("h1"), "item")
-              .join(big.select(F.col("h").alias("h2"), "item"), "item")
-              .where(F.col("h1") < F.col("h2"))
-              .select(F.struct("h1", "h2").alias("both"), "item"))
-    shared_pairs = basket_pairs(shared, block, key="both").select(*pair).distinct()
-    candidates = in_small.join(shared_pairs, pair, "full")
-    in_large = (candidates.select(*pair)
-                .join(big.select("h", F.col("item").alias("a")), "a")
-                .join(big.select("h", F.col("item").alias("b")), ["h", "b"])
-                .groupBy(*pair).agg(F.count(F.lit(1)).alias("in_large")))
-    total = F.coalesce(F.col("in_small"), F.lit(0)) + F.coalesce(F.col("in_large"), F.lit(0))
-    return (candidates.join(in_large, pair, "left").select(*pair, total.alias("baskets"))
+    return (basket_pairs(kept, block).groupBy("a", "b").agg(F.count(F.lit(1)).alias("baskets"))
             .where(F.col("baskets") >= min_baskets))

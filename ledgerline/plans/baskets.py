@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import try_integer
 from ledgerline.operators import pairs
 from ledgerline.operators.itemsets import frequent_itemsets
-from ledgerline.operators.pairs import LARGE_BASKET, PAIR_BLOCK
+from ledgerline.operators.pairs import PAIR_BLOCK
 from ledgerline.plans.catalog import order_line_items
 from ledgerline.sources.tables import ShopTables
 
@@ -49,22 +49,16 @@ def basket_pairs(rows: DataFrame, block: int = PAIR_BLOCK, key: str = "order_id"
                                                    F.col("b").alias("product_b"))
 
 
-def co_purchase_counts(rows: DataFrame, min_orders: int = 2, large: int | None = LARGE_BASKET,
-                       block: int = PAIR_BLOCK) -> DataFrame:
+def co_purchase_counts(rows: DataFrame, min_orders: int = 2, block: int = PAIR_BLOCK) -> DataFrame:
     """(product_a, product_b, orders) from distinct (order_id, product_id) rows (see ``pairs.pair_counts``)."""
     named = rows.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item"))
-    return pairs.pair_counts(named, min_orders, large, block).select(
+    return pairs.pair_counts(named, min_orders, block).select(
         F.col("a").alias("product_a"), F.col("b").alias("product_b"), F.col("baskets").alias("orders"))
 
 
-def product_co_purchase_pairs(tables: ShopTables, min_orders: int = 2, large: int | None = LARGE_BASKET,
-                              block: int = PAIR_BLOCK) -> DataFrame:
-    """Pairs of products bought in the same order, with the number of such orders (at least ``min_orders``).
-
-    Baskets of more than ``large`` products never form all their pairs (see
-    ``ledgerline.operators.pairs``).
-    """
-    return co_purchase_counts(baskets(tables), min_orders, large, block)
+def product_co_purchase_pairs(tables: ShopTables, min_orders: int = 2, block: int = PAIR_BLOCK) -> DataFrame:
+    """Pairs of products bought in the same order, with the number of such orders (at least ``min_orders``)."""
+    return co_purchase_counts(baskets(tables), min_orders, block)
 
 
 def frequent_product_sets(tables: ShopTables, min_fraction: float = 0.01) -> DataFrame:

@@ -20,11 +20,9 @@ already partitioned.  The date window is a typed predicate on ``posts`` that
 Parquet and JDBC scans receive as a pushed filter.  The category map is
 reduced to distinct product-id texts before the taxonomy joins, and the
 taxonomy link list is made distinct first so the final result needs no
-further de-duplication.  A short window (an incremental sync) of a large
-shop first counts its posts; if they are few, their ids (and their items'
-ids) are broadcast into semi-joins at the attribute scans, so a daily run
-reads only its own attribute rows instead of pivoting the whole history, and
-builds the category map only for its own product ids.  Other join strategies
+further de-duplication.  Attribute rows are limited to the window's posts and
+items by semi-joins before the pivots, so a daily run doesn't pivot the whole
+history.  Join strategies
 are left to the planner: its size estimate (and AQE's runtime sizes) decide
 broadcast versus shuffle, so no side is broadcast without a size check.
 """
@@ -109,25 +107,29 @@ def category_links(tables: ShopTables, taxonomy: str = CATEGORY_TAXONOMY) -> Dat
             .distinct())
 
 
-def product_categories(tables: ShopTables) -> DataFrame:
-    """Category names of every ordered product: one row per distinct (name, product-id text)."""
-    products = ordered_product_ids(tables)
+def product_categories(tables: ShopTables, products: DataFrame | None = None) -> DataFrame:
+    """Category names of every ordered product: one row per distinct (name, product-id text).
+
+    ``products`` gives the ordered products' ids (``meta_value``) where ``tables`` hold only some orders.
+    """
+    products = ordered_product_ids(tables) if products is None else products
     links = category_links(tables)
     return (products.join(links, read_integer(products["meta_value"]) == links["object_id"], "inner")
             .select("name", "meta_value"))
 
 
-def extract_order_lines(tables: ShopTables, start, end, catalog: ShopTables | None = None) -> DataFrame:
+def extract_order_lines(tables: ShopTables, start, end, catalog: ShopTables | None = None,
+                        products: DataFrame | None = None) -> DataFrame:
     """Raw order lines for orders dated in [start, end]: 37 text-valued columns.
 
     ``catalog`` supplies the tables the category map is built from when ``tables`` hold only some orders (the map
-    needs every order ever placed).  A line without a product gets a join key of its own that matches nothing, so
+    needs every order ever placed); ``products`` supplies just the ordered products' ids.  A line without a product gets a join key of its own that matches nothing, so
     shipping, tax and coupon lines don't meet in one task.
     """
     orders = order_attributes(tables, start, end)
     items = item_attributes(tables, in_window(tables.posts, "post_date", start, end))
     lines = orders.join(items, orders["id"] == items["order_id"], "inner").drop(items["order_id"])
-    categories = product_categories(catalog or tables)
+    categories = product_categories(catalog or tables, products)
     product = F.coalesce(lines["_product_id"], F.concat(F.lit("\0"), lines["order_item_id"].cast("string")))
     joined = lines.join(categories, product == categories["meta_value"], "left")
     return joined.select(*(F.col(c) for c in EXTRACT_COLUMNS[:-1]), F.col("name").alias("product_categories"))

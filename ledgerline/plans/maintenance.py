@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +34,10 @@ def route_by_store(spark: SparkSession, lines: DataFrame, base: str, folder: str
     return spark.createDataFrame(report, "_env string, table_name string, rows_written bigint")
 
 
+# Folder of a snapshot's row counts, beside its tables.
+MANIFEST = "manifest"
+MANIFEST_COLUMNS = "table_name string, row_count bigint"
+
 EXPORT_SCHEMA = T.StructType([*LOAD_SCHEMA.fields, T.StructField("month", T.StringType(), True)])
 
 
@@ -72,7 +77,8 @@ def erase_customer(spark: SparkSession, table: str, email: str, folder: str | No
 def snapshot_tables(spark: SparkSession, tables: ShopTables, path: str) -> DataFrame:
     """Validate and copy the seven source tables under ``path/<table>``; row counts per table.
 
-    Every table is checked against its declared schema before the first write.
+    Every table is checked against its declared schema before the first write.  The counts are written last, as
+    the snapshot's manifest: a folder without one is a snapshot that was never finished (see ``read_snapshot``).
     """
     checked = {name: check_schema(df, SOURCE_SCHEMAS[name], name) for name, df in tables.as_dict().items()}
     counts = []
@@ -81,11 +87,23 @@ def snapshot_tables(spark: SparkSession, tables: ShopTables, path: str) -> DataF
         df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
             f"{path.rstrip('/')}/{name}")
         counts.append((name, int(observed.get["rows"])))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
-
-
-def load_columns(df: DataFrame) -> DataFrame:
-    return df.select(*LOAD_COLUMNS)
+    manifest = f"{path.rstrip('/')}/{MANIFEST}"
+    spark.createDataFrame(counts, MANIFEST_COLUMNS).coalesce(1).write.mode("errorifexists").parquet(manifest)
+    return spark.read.schema(MANIFEST_COLUMNS).parquet(manifest)
+
+
+def read_snapshot(spark: SparkSession, path: str) -> ShopTables:
+    """The tables of a complete snapshot; an error if the snapshot was never finished or has lost rows."""
+    root = path.rstrip("/")
+    try:
+        counts = {row["table_name"]: row["row_count"] for row in spark.read.parquet(f"{root}/{MANIFEST}").collect()}
+    except AnalysisException as error:
+        raise ValueError(f"{path} holds no complete snapshot") from error
+    frames = {name: check_schema(spark.read.parquet(f"{root}/{name}"), SOURCE_SCHEMAS[name], name) for name in counts}
+    short = [name for name, df in frames.items() if df.count() != counts[name]]
+    if short:
+        raise ValueError(f"tables of the snapshot {path} don't have the rows its manifest states: {short}")
+    return ShopTables(**frames)
 
 
 # Reference SQL (DuckDB) of what the maintenance jobs write, over tables registered under their names.

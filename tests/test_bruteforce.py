@@ -154,13 +154,13 @@ def test_basket_pairs_any_block_size(spark, block):
     assert got == want
 
 
-@pytest.mark.parametrize("large,block", [(None, 2), (1000, 2), (3, 2), (2, 256)])
-def test_co_purchase_pairs_any_split(spark, large, block):
+@pytest.mark.parametrize("block", [2, 256])
+def test_co_purchase_pairs_any_split(spark, block):
     from ledgerline.plans.baskets import CO_PURCHASE_PAIRS_SQL, product_co_purchase_pairs
     from ledgerline.sources import read_shop_tables
     from table_checks import assert_same_rows
     tables = read_shop_tables(spark, data_dir("sf0.01"))
-    assert_same_rows(product_co_purchase_pairs(tables, large=large, block=block), CO_PURCHASE_PAIRS_SQL,
+    assert_same_rows(product_co_purchase_pairs(tables, block=block), CO_PURCHASE_PAIRS_SQL,
                      data_dir("sf0.01"))
 
 
@@ -169,9 +169,9 @@ def _pair_counts(baskets, min_orders):
     return sorted((a, b, n) for (a, b), n in counts.items() if n >= min_orders)
 
 
-@pytest.mark.parametrize("large", [None, 1, 2, 4, 6, 100])
+@pytest.mark.parametrize("block", [1, 2, 100])
 @pytest.mark.parametrize("min_orders", [1, 2, 3])
-def test_co_purchase_counts_large_baskets(spark, large, min_orders):
+def test_co_purchase_counts_large_baskets(spark, block, min_orders):
     from ledgerline.plans.baskets import co_purchase_counts
     # Made-up baskets for the test: two large baskets sharing products 1-4, a pair (5, 6) found only
     # in large baskets, a pair (1, 7) in one large and one small basket, a product in a single
@@ -180,7 +180,7 @@ def test_co_purchase_counts_large_baskets(spark, large, min_orders):
                20: {1, 7}, 21: {2, 3}, 22: {9}, 23: {1, 2, 3}, 24: {42, 8}}
     rows = [(o, p) for o, ps in baskets.items() for p in ps]
     df = spark.createDataFrame(rows, "order_id bigint, product_id bigint")
-    got = sorted(tuple(r) for r in co_purchase_counts(df, min_orders, large, block=2).collect())
+    got = sorted(tuple(r) for r in co_purchase_counts(df, min_orders, block).collect())
     assert got == _pair_counts(list(baskets.values()), min_orders)
 
 
@@ -195,9 +195,8 @@ def _frequent_sets(baskets, threshold):
         size += 1
 
 
-@pytest.mark.parametrize("large", [None, 2, 3, 5])
 @pytest.mark.parametrize("min_fraction", [0.2, 0.3, 0.5])
-def test_frequent_itemsets_large_baskets(spark, large, min_fraction):
+def test_frequent_itemsets_large_baskets(spark, min_fraction):
     from ledgerline.operators.itemsets import frequent_itemsets
     # Made-up baskets for the test: several large ones sharing a four-item set, small ones repeating
     # parts of it, a basket with one item and repeated (basket, item) rows.
@@ -205,17 +204,16 @@ def test_frequent_itemsets_large_baskets(spark, large, min_fraction):
                6: {3, 4, 1}, 7: {8}, 8: {1, 2, 3, 4}, 9: {5, 6, 7, 1}, 10: {2, 4}}
     rows = [(b, i) for b, items in baskets.items() for i in items] + [(1, 1), (4, 2)]
     df = spark.createDataFrame(rows, "basket bigint, item bigint")
-    sets, n = frequent_itemsets(df, min_fraction, large=large)
+    sets, n = frequent_itemsets(df, min_fraction)
     got = {tuple(r["items"]): r["baskets"] for r in sets.collect()}
     assert n == len(baskets)
     assert got == _frequent_sets(list(baskets.values()), math.ceil(min_fraction * n - 1e-9))
 
 
-@pytest.mark.parametrize("large", [None, 5, 50])
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_co_purchase_pairs_brute_force(spark, folder, large):
+def test_co_purchase_pairs_brute_force(spark, folder):
     from ledgerline.plans.baskets import product_co_purchase_pairs
     from ledgerline.sources import read_shop_tables
     tables = read_shop_tables(spark, data_dir(folder))
-    got = sorted(tuple(r) for r in product_co_purchase_pairs(tables, large=large).collect())
+    got = sorted(tuple(r) for r in product_co_purchase_pairs(tables).collect())
     assert got == _pair_counts(_baskets(folder), 2)

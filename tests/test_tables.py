@@ -9,13 +9,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from table_checks import data_dir
-from ledgerline.plans.maintenance import route_by_store
+from ledgerline.plans.maintenance import read_snapshot, route_by_store, snapshot_tables
 from ledgerline.plans.sync import compact_table
 from ledgerline.schema import LOAD_COLUMNS, STORE_LINE_KEY
 from ledgerline.session import fresh_database_name, fresh_folder
 from ledgerline.sinks.tables import append_rows, ensure_database, qualified, replace_table, table_location
 from ledgerline.sources.json_lines import read_json_lines
-from ledgerline.sources.tables import read_loaded_lines
+from ledgerline.sources.tables import read_loaded_lines, read_shop_tables
 
 
 @pytest.fixture()
@@ -82,10 +82,22 @@ def test_json_lines_round_trip_and_failfast(spark, tmp_path):
     # Made-up corrupted record for the test: a quantity that is not a number.
     (bad / "part.json").write_text('{"order_id": 1, "_qty": "two"}\n{"order_id": 2}\n')
     with pytest.raises((PySparkException, Py4JJavaError)):
-        read_json_lines(spark, str(bad)).collect()
+        read_json_lines(spark, str(bad)).select("order_id").collect()
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        read_json_lines(spark, str(bad)).count()
     (bad / "part.json").write_text('{"order_id": 1, "post_date": "2021-01-01T10:00:00", "extra": 5}\nnot json\n')
     with pytest.raises((PySparkException, Py4JJavaError)):
         read_json_lines(spark, str(bad)).collect()
     assert os.path.exists(path)
     assert list(back.columns) == list(LOAD_COLUMNS)
     assert dt.datetime(2000, 1, 1) < back.agg(F.max("_batched_at")).first()[0]
+
+
+def test_snapshot_without_manifest_is_refused(spark, tmp_path):
+    tables = read_shop_tables(spark, data_dir("sf0.001"))
+    counts = {r["table_name"]: r["row_count"] for r in snapshot_tables(spark, tables, str(tmp_path / "whole")).collect()}
+    again = read_snapshot(spark, str(tmp_path / "whole"))
+    assert {name: df.count() for name, df in again.as_dict().items()} == counts
+    tables.posts.write.parquet(str(tmp_path / "stopped" / "posts"))  # as if the job had ended after one table
+    with pytest.raises(ValueError):
+        read_snapshot(spark, str(tmp_path / "stopped"))
