@@ -159,3 +159,18 @@ def test_empty_tables(spark, docs):
     assert similarity.similar_documents(none).isEmpty() and packing.pack_documents(none).isEmpty()
     assert toxicity.score_documents(none, toxicity.train_on(none, labels)).isEmpty()
     assert quality.score_documents(docs, quality.train_on(docs, labels)).count() == docs.count()
+
+
+def test_rare_toxic_words_decide_long_texts():
+    rng = random.Random(11)
+
+    def text(toxic):  # made-up words; "vile..." marks the toxic texts, once or twice in 300 words
+        words = ["".join(rng.choices("aeiorstln", k=6)) for _ in range(300)]
+        for _ in range(2 if toxic else 0):
+            words[rng.randrange(300)] = f"vile{rng.choice('abcd')}"
+        return " ".join(words)
+
+    truth = [int(i % 8 == 0) for i in range(320)]
+    model = toxicity.train([text(label) for label in truth], truth)
+    assert all(model.score(model.spans(text(1))[0]) >= 0.3 for _ in range(20))
+    assert all(model.score(model.spans(text(0))[0]) < 0.3 for _ in range(50))
