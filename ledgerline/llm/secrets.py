@@ -14,6 +14,7 @@ import binascii
 import hashlib
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -45,64 +46,58 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 class Layer:
-    """A decoded text and, for each of its characters, the (start, end) it came from in the original."""
+    """A text decoded from parts of an outer one.
 
-    def __init__(self, text: str, origin: list[tuple[int, int]] | tuple[int, int] | None):
-        self.text, self.origin = text, origin
+    Part i begins at ``starts[i]`` and came from ``sources[i]``, the (start, end, copied) of a stretch of the outer
+    text.  A character of a copied part has its own place there; any other was decoded from the whole stretch.
+    """
+
+    def __init__(self, text: str, outer: Layer | None = None, starts: list[int] = (), sources: list[tuple[int, int, bool]] = ()):
+        self.text, self.outer, self.starts, self.sources = text, outer, starts, sources
 
     def place(self, start: int, end: int) -> tuple[int, int]:
-        if self.origin is None:
+        """Where the stretch came from in the original text."""
+        if self.outer is None:
             return start, end
-        if isinstance(self.origin, tuple):
-            return self.origin
-        return self.origin[start][0], self.origin[end - 1][1]
+        return self.outer.place(self._source(start)[0], self._source(end - 1)[1])
+
+    def _source(self, at: int) -> tuple[int, int]:
+        part = bisect_right(self.starts, at) - 1
+        start, end, copied = self.sources[part]
+        start += (at - self.starts[part]) * copied
+        return start, start + 1 if copied else end
+
+
+def _character(escape: str) -> str:
+    """What an escape stands for; an escaped byte becomes the character of that number."""
+    if escape[0] == "&":
+        return chr(int(escape[2:-1]) % 0x110000)
+    return chr(int(escape[1 if escape[0] == "%" else 2:], 16))
 
 
-def _unescaped(layer: Layer) -> Layer | None:
-    """The stretches with escapes, decoded once, one per line; None without escapes."""
+def _unescaped(layer: Layer) -> Iterator[Layer]:
+    """The whole text with its escapes decoded once; nothing without escapes."""
     text = layer.text
     if not ("%" in text or "\\" in text or "&#" in text):
-        return None
-    matches = list(ESCAPED.finditer(text))
-    if not matches:
-        return None
-    raw, places = bytearray(), []
-
-    def add(data: bytes, start: int, end: int) -> None:
-        raw.extend(data)
-        places.extend([layer.place(start, end)] * len(data))
-
-    at = -1
-    for match in matches:
+        return
+    parts, starts, sources, size, at = [], [], [], 0, 0
+    for match in ESCAPED.finditer(text):
         start, end = match.span()
-        lead = start
-        while lead > max(at, 0) and not text[lead - 1].isspace():
-            lead -= 1
-        if at < 0 or lead > at:  # a new stretch: the rest of the last one, then this one's beginning
-            _tail(text, at, add)
-            add(b"\n", lead, lead + 1)
-        for i in range(max(lead, at), start):
-            add(text[i].encode("utf-8", "replace"), i, i + 1)
-        code = match[0]
-        add(bytes([int(code[1:], 16)]) if code[0] == "%" else
-            chr(int(code[2:].rstrip(";"), 10 if code[0] == "&" else 16) % 0x110000).encode("utf-8", "replace"), start, end)
-        at = end
-    _tail(text, at, add)
-    decoded = raw.decode("utf-8", "replace")
-    if len(decoded) == len(raw):
-        return Layer(decoded, places)
-    kept, byte = [], 0
-    for char in decoded:
-        width = len(char.encode()) if char != "�" else 1
-        kept.append((places[min(byte, len(places) - 1)][0], places[min(byte + width, len(places)) - 1][1]))
-        byte += width
-    return Layer(decoded, kept)
-
-
-def _tail(text: str, at: int, add) -> None:
-    while 0 <= at < len(text) and not text[at].isspace():
-        add(text[at].encode("utf-8", "replace"), at, at + 1)
-        at += 1
+        if at < start:
+            parts.append(text[at:start])
+            starts.append(size)
+            sources.append((at, start, True))
+            size += start - at
+        parts.append(_character(match[0]))
+        starts.append(size)
+        sources.append((start, end, False))
+        size, at = size + 1, end
+    if parts:
+        if at < len(text):
+            parts.append(text[at:])
+            starts.append(size)
+            sources.append((at, len(text), True))
+        yield Layer("".join(parts), layer, starts, sources)
 
 
 def _unpacked(data: bytes) -> bytes:
@@ -127,17 +122,17 @@ def _unwrapped(layer: Layer) -> Iterator[Layer]:
         except (binascii.Error, UnicodeDecodeError):
             continue
         if text.isprintable() or sum(c.isprintable() or c.isspace() for c in text) >= 0.95 * len(text):
-            yield Layer(text, layer.place(*match.span()))
+            yield Layer(text, layer, [0], [(*match.span(), False)])
 
 
 def secret_spans(text: str) -> tuple[list[Span], list[Span]]:
     """(spans found in the text itself, further spans found in its decoded layers)."""
     base = pattern_spans(text)
     more: set[Span] = set()
-    seen, work = {hash(text)}, [Layer(text, None)]
+    seen, work = {hash(text)}, [Layer(text)]
     while work:
         layer = work.pop()
-        for inner in (*filter(None, [_unescaped(layer)]), *_unwrapped(layer)):
+        for inner in (*_unescaped(layer), *_unwrapped(layer)):
             key = hash((inner.text, inner.place(0, 1) if inner.text else None))
             if inner.text and key not in seen and inner.text != layer.text:
                 seen.add(key)

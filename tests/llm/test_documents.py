@@ -103,6 +103,15 @@ def test_secrets_in_nested_encodings_map_to_their_place():
     assert secrets.secret_spans("") == ([], [])
 
 
+@pytest.mark.parametrize("text", [  # made up for the test
+    "token: abc%2Bdefghijkl", "&#34;password&#34;: &#34;hunter2hunter2", "\\u0022password\\u0022 : \\u0022hunter2hunter2",
+    "password%20=%20hunter2%2Bhunter2"])
+def test_secrets_with_blanks_between_escaped_keys_and_values(text):
+    _, found = secrets.secret_spans(f"é see {text}, there")
+    start = text.index("token") if "token" in text else text.index("password")
+    assert found == [("assign", 6 + start, 6 + len(text))]
+
+
 def test_personal_data_is_found_and_redacted(spark):
     # Numbers and addresses are made up for the test.
     rows = [(1, "call +1 (437) 555-0689 or (437) 555-0690"), (2, "jo.81@mail7.example.com, 10.0.0.7, 300.1.1.1"),
