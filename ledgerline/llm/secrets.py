@@ -1,15 +1,16 @@
 """Find secrets in texts, also inside nested encodings.
 
 Patterns find assigned passwords and tokens, cloud access keys and long hexadecimal keys.  Then a worklist
-unwraps every encoded stretch (URL escapes, Unicode escapes, base64, gzip and zlib inside base64), scans the
-decoded text by the same patterns and looks there for further layers, until nothing new appears.  A layer that
+unwraps every encoded stretch (URL escapes, backslash escapes, base64 also over line ends, gzip and zlib), scans
+the decoded text by the same patterns and looks there for further layers, until nothing new appears.  A layer that
 was seen before is not scanned again, so encodings that lead back to themselves end.  Each find is given at the
 place in the original text that it was decoded from.
+
+Decoded layers hold one character for each byte: the patterns need only ASCII, and compressed bytes stay whole.
 """
 
 from __future__ import annotations
 
-import base64
 import binascii
 import hashlib
 import re
@@ -31,11 +32,22 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
-ESCAPED = re.compile(r"%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#[0-9]{1,6};")
-WRAPPED = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+ESCAPED = re.compile(r"""%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|\\[\\'"/bfnrt]|&#[0-9]{1,6};""")
+CONTROLS = {"b": "\b", "f": "\f", "n": "\n", "r": "\r", "t": "\t"}
+
+#: Base64, also broken into lines; a line on which further words follow doesn't continue it.
+WRAPPED = re.compile(r"[A-Za-z0-9+/_-]{16,}+(?:[ \t]*+\r?\n[ \t]*+[A-Za-z0-9+/_-]++(?![ \t]+[^\s]))*+={0,2}")
+RUN = re.compile(r"[A-Za-z0-9+/_-]+")
+#: A short beginning of base64 at the end of the line before.
+LEAD = re.compile(r"[A-Za-z0-9+/_-]{1,15}(?=[ \t]*\r?\n[ \t]*\Z)")
+STANDARD = str.maketrans("-_", "+/")
 
-#: A compressed layer is unpacked up to this size, so that a crafted text can't exhaust a task's memory.
-UNPACKED_BYTES = 64 << 20
+COMPRESSED = re.compile(rb"\x1f\x8b\x08|x[\x01\x5e\x9c\xda]")
+#: Compressed bytes that are unpacked at once.
+PIECE_BYTES = 4096
+#: A large unpacked layer is scanned in windows of this size, so that a crafted text can't exhaust a task's memory.
+#: Each window repeats half of the one before: what is no longer than that lies whole in one of them.
+WINDOW_BYTES = 64 << 20
 
 
 def pattern_spans(text: str) -> list[Span]:
@@ -72,6 +84,8 @@ def _character(escape: str) -> str:
     """What an escape stands for; an escaped byte becomes the character of that number."""
     if escape[0] == "&":
         return chr(int(escape[2:-1]) % 0x110000)
+    if len(escape) == 2:
+        return CONTROLS.get(escape[1], escape[1])
     return chr(int(escape[1 if escape[0] == "%" else 2:], 16))
 
 
@@ -100,44 +114,112 @@ def _unescaped(layer: Layer) -> Iterator[Layer]:
         yield Layer("".join(parts), layer, starts, sources)
 
 
-def _unpacked(data: bytes) -> bytes:
-    """``data`` decompressed if it is gzip or zlib, else as it is."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and int.from_bytes(data[:2]) % 31 == 0:
-        try:
-            return zlib.decompressobj(47).decompress(data, UNPACKED_BYTES)
-        except zlib.error:
-            return data
-    return data
+def _readings(runs: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
+    """Neighbouring lines of base64 that may belong together, and lines that may stand alone.
+
+    Lines belong together if all but the first and the last have one width and the last isn't wider.  A line is also
+    read alone where the joined reading doesn't hold its bytes, as lines of other widths than a multiple of four
+    can be texts of their own.
+    """
+    widths = [end - start for start, end in runs]
+    held = [False] * len(runs)
+    for i, width in enumerate(widths):
+        if held[i]:
+            continue
+        last = i + 1
+        if last < len(runs) and (i == 0 or width != widths[i - 1]):
+            full = max(width, widths[last])
+            while last < len(runs) and widths[last] == full:
+                last += 1
+            last += last < len(runs) and widths[last] < full
+            at = 0
+            for j in range(i, last):
+                held[j] = held[j] or at % 4 == 0 and (widths[j] % 4 == 0 or j == last - 1)
+                at += widths[j]
+            yield runs[i:last]
+        if last == i + 1 or not held[i]:
+            yield runs[i:i + 1]
 
 
 def _unwrapped(layer: Layer) -> Iterator[Layer]:
-    """The readable texts inside the layer's base64 stretches."""
-    for match in WRAPPED.finditer(layer.text):
-        body = match[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if body.isalpha() and body.islower() or len(body) % 4 == 1:
-            continue
+    """The bytes of the layer's base64 stretches."""
+    text = layer.text
+    for match in WRAPPED.finditer(text):
+        runs = [m.span() for m in RUN.finditer(text, *match.span())]
+        if lead := LEAD.search(text, max(0, match.start() - 40), match.start()):
+            runs.insert(0, lead.span())
+        for lines in _readings(runs):
+            body = "".join(text[start:end] for start, end in lines).translate(STANDARD)
+            body = body[:len(body) - (len(body) % 4 == 1)]
+            starts, sources, size = [], [], 0
+            for start, end in lines:
+                starts.append(size * 3 // 4)
+                sources.append((start, match.end() if end == runs[-1][1] else end, False))
+                size += end - start
+            yield Layer(binascii.a2b_base64(body + "=" * (-len(body) % 4)).decode("latin-1"), layer, starts, sources)
+
+
+def _inflated(data: bytes, start: int) -> Iterator[tuple[bytes, int]]:
+    """(unpacked bytes, end of what they came from), piece by piece, of the stream at ``start`` up to any damage."""
+    engine = zlib.decompressobj(47)
+    for at in range(start, len(data), PIECE_BYTES):
+        piece = data[at:at + PIECE_BYTES]
         try:
-            data = _unpacked(base64.b64decode(body + "=" * (-len(body) % 4)))
-            text = data.decode("utf-8")
-        except (binascii.Error, UnicodeDecodeError):
-            continue
-        if text.isprintable() or sum(c.isprintable() or c.isspace() for c in text) >= 0.95 * len(text):
-            yield Layer(text, layer, [0], [(*match.span(), False)])
+            out = engine.decompress(piece)
+        except zlib.error:
+            return
+        yield out, at + len(piece) - len(engine.unused_data)
+        if engine.eof:
+            return
+
+
+def _windows(pieces: Iterator[tuple[bytes, int]]) -> Iterator[bytes]:
+    window, fresh = bytearray(), False
+    for piece, _ in pieces:
+        window += piece
+        fresh = fresh or bool(piece)
+        if len(window) >= WINDOW_BYTES:
+            yield bytes(window)
+            del window[:-(WINDOW_BYTES // 2)]
+            fresh = False
+    if fresh:
+        yield bytes(window)
+
+
+def _unpacked(layer: Layer) -> Iterator[Layer]:
+    """The contents of the layer's gzip and zlib streams."""
+    data = layer.text.encode("latin-1", "replace")
+    at = 0
+    while match := COMPRESSED.search(data, at):
+        start = end = match.start()
+        for _, end in _inflated(data, start):
+            pass
+        if end > start:
+            for window in _windows(_inflated(data, start)):
+                yield Layer(window.decode("latin-1"), layer, [0], [(start, end, False)])
+        at = max(end, start + 1)
+
+
+def _inner(layer: Layer) -> Iterator[Layer]:
+    yield from _unescaped(layer)
+    yield from _unwrapped(layer)
+    if layer.outer:
+        yield from _unpacked(layer)
 
 
 def secret_spans(text: str) -> tuple[list[Span], list[Span]]:
     """(spans found in the text itself, further spans found in its decoded layers)."""
     base = pattern_spans(text)
     more: set[Span] = set()
-    seen, work = {hash(text)}, [Layer(text)]
+    seen, work = {hash(text)}, [_inner(Layer(text))]
     while work:
-        layer = work.pop()
-        for inner in (*_unescaped(layer), *_unwrapped(layer)):
-            key = hash((inner.text, inner.place(0, 1) if inner.text else None))
-            if inner.text and key not in seen and inner.text != layer.text:
-                seen.add(key)
-                more.update((kind, *inner.place(start, end)) for kind, start, end in pattern_spans(inner.text))
-                work.append(inner)
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+        elif layer.text and (key := hash((layer.text, layer.place(0, len(layer.text))))) not in seen:
+            seen.add(key)
+            more.update((kind, *layer.place(start, end)) for kind, start, end in pattern_spans(layer.text))
+            work.append(_inner(layer))
     return base, sorted(more - set(base))
 
 

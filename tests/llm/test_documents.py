@@ -112,6 +112,40 @@ def test_secrets_with_blanks_between_escaped_keys_and_values(text):
     assert found == [("assign", 6 + start, 6 + len(text))]
 
 
+def _in_lines(data, width):
+    text = base64.b64encode(data).decode()
+    return "\n".join(text[i:i + width] for i in range(0, len(text), width))
+
+
+def test_secrets_in_repeated_compression_and_wrapped_lines():
+    rng = random.Random(3)
+    filler = " ".join(rng.choices(WORDS, k=90))
+    plain = f"{filler} password = hunter2hunter2 {filler}".encode()  # made up for the test
+    packed = gzip.compress(plain)
+    for wrapped in (_in_lines(gzip.compress(packed), 10 ** 6), _in_lines(zlib.compress(packed), 76), _in_lines(packed, 64),
+                    "".join(f"%{byte:02x}" for byte in packed), "".join(f"\\x{byte:02x}" for byte in packed),
+                    repr(packed)[2:-1], _in_lines(_in_lines(packed, 76).encode(), 64)):
+        for before in ("see: ", "see:\n", "Attachment\n"):
+            _, found = secrets.secret_spans(f"{before}{wrapped}\nThanks to all")
+            assert found == [("assign", len(before), len(before) + len(wrapped))]
+
+
+def test_secrets_across_line_ends_are_found_once():
+    for shift in range(70):
+        text = _in_lines(b"." * shift + b" token=hunter2hunter2 " + b"." * 200, 64)  # made up for the test
+        _, found = secrets.secret_spans(text)
+        first, last = (shift + 1) * 4 // 3 // 64, ((shift + 20) * 4 // 3 + 1) // 64
+        assert found == [("assign", first * 65, last * 65 + 64)]
+
+
+def test_secrets_in_large_layers_are_found_in_any_window(monkeypatch):
+    monkeypatch.setattr(secrets, "WINDOW_BYTES", 10_000)
+    for before in range(0, 60_000, 4_999):
+        plain = b"." * before + b" token=hunter2hunter2 " + b"." * 9_000  # made up for the test
+        text = base64.b64encode(zlib.compress(plain)).decode()
+        assert secrets.secret_spans(text)[1] == [("assign", 0, len(text))]
+
+
 def test_personal_data_is_found_and_redacted(spark):
     # Numbers and addresses are made up for the test.
     rows = [(1, "call +1 (437) 555-0689 or (437) 555-0690"), (2, "jo.81@mail7.example.com, 10.0.0.7, 300.1.1.1"),
