@@ -2,7 +2,7 @@
 
 The patterns find e-mail addresses, IPv4 addresses, payment cards and international phone numbers.  The field
 is trained from a small table of labelled lines and adds forms that the patterns miss, such as phone numbers
-without a country code.  A chain is a line with a digit or an at sign; other lines hold none of these kinds.
+without a country code and cards with an expiry date after them.  A chain is a line with a digit or an at sign; other lines hold none of these kinds.
 """
 
 from __future__ import annotations
@@ -44,9 +44,17 @@ write to {email|jo.81@mail7.example.com} soon
 Mail {email|anna@example.org}, please.
 server {ip|10.0.12.7} is down
 from {ip|192.168.1.20} to {ip|10.1.1.2}
+it failed in 2021.{ip|10.0.12.7} was down
+we moved rack 512.{ip|192.168.1.20} is back
 card {card|4111 1111 1111 1111} expires soon
 card {card|4111-1111-1111-1111} on file
 paid with {card|4111111111111111} today
+card {card|4111 1111 1111 1111} 12/27
+Visa {card|4012-8888-8888-1881} 08/2026, thanks
+card {card|4111111111111111} 12/27 on file
+pay by {card|4111.1111.1111.1111} now
+number {card|4012.8888.8888.1881} 03/28
+Amex {card|3782 822463 10005} 11/26
 on 2021-03-04 at 10:30 we met
 version 1.2.3 of 12 March 2019
 it costs 12.50 or 1,299.00 in all
@@ -143,9 +151,21 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def _plausible(kind: str, text: str) -> bool:
-    count = len(_digits(text))
-    return {"phone": 9 <= count <= 15, "email": "." in text and ("@" in text or "at" in text.lower()),
-            "card": False, "ip": False}[kind]
+    digits = _digits(text)
+    if kind == "card":
+        return 12 <= len(digits) <= 19 and _passes_luhn(digits)
+    if kind == "ip":
+        parts = text.split(".")
+        return len(parts) == 4 and all(p.isdecimal() and len(p) < 4 and int(p) < 256 for p in parts)
+    if kind == "phone":
+        return 9 <= len(digits) <= 15
+    return "." in text and ("@" in text or "at" in text.lower())
+
+
+def _trimmed(text: str, start: int, end: int) -> tuple[int, int]:
+    """The span from its first digit to its last."""
+    places = [i for i in range(start, end) if text[i] in "0123456789"] or [start]
+    return places[0], places[-1] + 1
 
 
 def tagged_spans(texts: list[str], field: ChainModel) -> list[list[Span]]:
@@ -172,6 +192,8 @@ def tagged_spans(texts: list[str], field: ChainModel) -> list[list[Span]]:
                 if row[first]:
                     a, b = offsets[i] + places[i][first][0], offsets[i] + places[i][last - 1][1]
                     kind = KINDS[row[first] - 1]
+                    if kind in ("card", "ip"):  # marks around the number aren't part of it
+                        a, b = _trimmed(texts[owners[i]], a, b)
                     if _plausible(kind, texts[owners[i]][a:b]):
                         found[owners[i]].append((kind, a, b))
     return found

@@ -158,6 +158,19 @@ def test_personal_data_is_found_and_redacted(spark):
     assert clean[1] == "call [phone] or [phone]" and clean[4] is None and clean[5] == rows[4][1]
 
 
+@pytest.mark.parametrize("text, kind, number", [  # numbers and addresses are made up for the test
+    ("card 5500 0000 0000 0004 12/27", "card", "5500 0000 0000 0004"),
+    ("paid with 5555-5555-5555-4444 01/30, thanks", "card", "5555-5555-5555-4444"),
+    ("paid 5105.1051.0510.5100 today", "card", "5105.1051.0510.5100"),
+    ("card 5500 0000 0000 0005 12/27", "card", None),
+    ("it was new in 2019.10.1.30.4 is older", "ip", "10.1.30.4"),
+    ("it was new in 2019.10.1.300.4 is older", "ip", None)])
+def test_cards_and_addresses_beside_other_numbers(text, kind, number):
+    [(base, more)] = pii.personal_spans([text], pii.trained_field())
+    assert base == []
+    assert [(k, text[a:b]) for k, a, b in more] == ([(kind, number)] if number else [])
+
+
 def test_marginals_over_telling_words_equal_forward_backward():
     rng = np.random.default_rng(0)
     model = crf.ChainModel(rng.normal(size=(toxicity.LEVELS, 2)), rng.normal(size=(2, 2)))
