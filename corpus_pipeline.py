@@ -14,9 +14,8 @@ from ledgerline.llm import packing, pii, quality, similarity, toxicity
 from ledgerline.llm.tables import read_table
 from ledgerline.session import stored
 
-#: Documents with a toxicity of this much or more go, and those with a quality below the other bound.
+#: Documents with a toxicity of this much or more go.
 MOST_TOXICITY = 0.3
-LEAST_QUALITY = 0.3
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,7 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the co-trained quality classifiers don't reject."""
     model = quality.train_on(docs, read_table(spark, folder, "labels"))
-    return quality.score_documents(docs, model).where(F.col("quality_score") >= LEAST_QUALITY).select(*docs.columns)
+    return quality.score_documents(docs, model).where(F.col("quality_score") >= quality.LEAST_QUALITY).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

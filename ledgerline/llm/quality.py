@@ -27,6 +27,9 @@ ROUNDS = 5
 #: Share of the unlabelled sample that a classifier labels for the other in a round.
 TAUGHT = 0.05
 
+#: Documents that score less are of poor quality.
+LEAST_QUALITY = 0.5
+
 SYMBOLS = "#%&*$!|=+@<>{}"
 LANGUAGES, SOURCES = 8, 32
 
@@ -171,4 +174,4 @@ def rated_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     model = train_on(docs, read_table(spark, folder, "labels"))
     return score_documents(docs, model).select("doc_id", F.col("quality_score").alias("score"),
-                                               (F.col("quality_score") >= 0.5).cast("int").alias("predicted"))
+                                               (F.col("quality_score") >= LEAST_QUALITY).cast("int").alias("predicted"))
