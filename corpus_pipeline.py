@@ -31,13 +31,8 @@ def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest doc_id.
-
-    Documents without an id stay, as do blank ones.
-    """
-    groups = similarity.similar_documents(docs)
-    extra = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near copies: the one with the smallest doc_id.  Blank documents stay."""
+    return similarity.without_near_copies(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -172,6 +172,31 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = SHINGLE_W
     Documents link when 100 * shared shingles >= ``percent`` * all shingles of both.  Null and blank texts have
     no shingles and link with nothing.  The component of a document is the smallest doc_id it reaches.
     """
+    return _grouped(docs, percent, words).select("doc_id", "n_shingles", "component_id")
+
+
+def without_near_copies(docs: DataFrame, percent: int = 75, words: int = SHINGLE_WORDS) -> DataFrame:
+    """``docs`` with one row of each component: one with the smallest doc_id.  Null and blank texts all stay.
+
+    Rows are told apart by id and text, so ids may repeat.
+    """
+    rows = _grouped(docs, percent, words).where("set_id IS NOT NULL")
+    marked = stored(rows.groupBy(F.col("doc_id").alias("marked_id"), F.col("text_key").alias("marked_text"))
+                    .agg(F.first(_rank() == F.col("keeper")).alias("kept"), F.count(F.lit(1)).alias("copies"))
+                    .where("NOT kept OR copies > 1"), "near-copies")
+    same = (docs["doc_id"].cast("long").eqNullSafe(marked["marked_id"])
+            & (F.xxhash64(docs["text"].cast("string")) == marked["marked_text"]))
+    repeated = docs.join(marked.where("kept"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(marked, same, "left_anti").unionByName(repeated)
+
+
+def _rank():
+    """What orders the rows of a component: null ids come last."""
+    return F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "text_key")
+
+
+def _grouped(docs: DataFrame, percent: int, words: int) -> DataFrame:
+    """Per row of ``docs``: doc_id, text_key, n_shingles, set_id, component_id, and the first rank in its component."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,13 +238,15 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = SHINGLE_W
                               "set_id long, hashes binary").dropDuplicates(["set_id"]), "sets")
     components = link_components(linked_sets(sets, pairs, percent))
 
-    smallest = described_docs.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("first"))
+    smallest = described_docs.where("set_id IS NOT NULL").groupBy("set_id").agg(
+        F.min("doc_id").alias("first"), F.min(_rank()).alias("keeper"))
     named = smallest.join(components, smallest["set_id"] == components["node"], "left").select(
-        "set_id", "first", F.coalesce("component", "set_id").alias("component"))
-    lowest = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    of_set = named.join(lowest, "component").select("set_id", "component_id")
+        "set_id", "first", "keeper", F.coalesce("component", "set_id").alias("component"))
+    lowest = named.groupBy("component").agg(F.min("first").alias("component_id"), F.min("keeper").alias("keeper"))
+    of_set = named.select("set_id", "component").join(lowest, "component").select("set_id", "component_id", "keeper")
     return (described_docs.join(of_set, "set_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", "text_key", "n_shingles", "set_id", "keeper",
+                    F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
