@@ -27,12 +27,10 @@ from ledgerline.llm.shingles import shingle_sets
 from ledgerline.llm.tables import read_table, texts_of
 
 #: Labelled documents that the model is fitted on: at most so many toxic ones and four times as many clean ones,
-#: none longer than TRAINING_CHARS characters; the first FIELD_WORDS words of FIELD_TEXTS of them train the field.
-TRAINING_TOXIC = 1200
+#: none longer than TRAINING_CHARS characters; all words of FIELD_TEXTS of them train the field.
+TRAINING_TOXIC = 2000
 TRAINING_CHARS = 20_000
-FIELD_TEXTS = 240
-
-FIELD_WORDS = 400
+FIELD_TEXTS = 600
 
 #: Telling words are a few in a thousand, so the pull of their weights towards zero must be weaker still.
 FIELD_PENALTY = 1e-6
@@ -176,10 +174,10 @@ def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
     sample = sample[:FIELD_TEXTS // 2] + sample[FIELD_TEXTS // 2:][-FIELD_TEXTS // 2:]
     chain = ChainModel(np.zeros((LEVELS, 2)), np.zeros((2, 2)))
     if sample:
-        chain = fit([levels[i][:FIELD_WORDS, None] for i in sample],
-                    [((levels[i][:FIELD_WORDS] > 0) & (toxic[i] == 1)).astype(np.int64) for i in sample], LEVELS, 2, rounds=50,
+        chain = fit([levels[i][:, None] for i in sample],
+                    [((levels[i] > 0) & (toxic[i] == 1)).astype(np.int64) for i in sample], LEVELS, 2, rounds=50,
                     penalty=FIELD_PENALTY)
-        seen = np.bincount(np.concatenate([levels[i][:FIELD_WORDS] for i in sample]), minlength=LEVELS) > 0
+        seen = np.bincount(np.concatenate([levels[i] for i in sample]), minlength=LEVELS) > 0
         for level in np.flatnonzero(~seen[2:]) + 2:  # evidence that no sample word has counts like the next lower
             chain.emission[level] = chain.emission[level - 1]
     model = ToxicityModel(found, chain)

@@ -217,6 +217,21 @@ def test_empty_tables(spark, docs):
     assert quality.score_documents(docs, quality.train_on(docs, labels)).count() == docs.count()
 
 
+def test_toxic_words_late_in_long_texts_train_the_field():
+    rng = random.Random(5)
+
+    def text(toxic):  # made-up words; "vile..." marks the toxic texts, after 450 others
+        words = ["".join(rng.choices("aeiorstln", k=6)) for _ in range(500)]
+        if toxic:
+            words[450:453] = [f"vile{rng.choice('abc')}" for _ in range(3)]
+        return " ".join(words)
+
+    truth = [int(i % 4 == 0) for i in range(160)]
+    model = toxicity.train([text(label) for label in truth], truth)
+    found = [chance for _ in range(10) for _, _, chance in model.spans(text(1))[1]]
+    assert len(found) >= 30 and np.median(found) > 0.9
+
+
 def test_rare_toxic_words_decide_long_texts():
     rng = random.Random(11)
 
