@@ -47,8 +47,9 @@ def conversation_turns(conversations: DataFrame) -> DataFrame:
     entry = F.concat(F.md5(F.concat(F.length("role").cast("string"), F.lit(":"), "role", "text")), length)
     turns = turns.withColumn("entry", entry)
     mark = F.xxhash64("entry")
-    tied = (turns.groupBy("conv_id", "turn").agg(F.min(mark).alias("low"), F.max(mark).alias("high"))
-            .where("low < high").select(F.col("conv_id").alias("c"), F.col("turn").alias("t"), F.lit(True).alias("tied")))
+    # Written first, so that the planner knows how few there are and needn't shuffle all texts to join them.
+    tied = stored(turns.groupBy("conv_id", "turn").agg(F.min(mark).alias("low"), F.max(mark).alias("high")).where("low < high")
+                  .select(F.col("conv_id").alias("c"), F.col("turn").alias("t"), F.lit(True).alias("tied")), "tied-turns")
     same = (F.col("conv_id") == F.col("c")) & F.col("turn").eqNullSafe(F.col("t"))
     order = F.struct(F.col("turn").isNotNull(), "turn", "role", F.when(F.col("tied"), F.col("text")).alias("tie"), "entry")
     return (turns.join(tied, same, "left").groupBy("conv_id").agg(F.sort_array(F.collect_list(order)).alias("turns"))
