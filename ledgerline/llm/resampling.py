@@ -33,6 +33,9 @@ LONGEST_RUN = 3
 #: A word is a run of letters and digits; every character beyond ASCII counts as one.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+#: Checksums of words with fewer bytes are joined through a table.
+LONG_WORD = 64
+
 #: Documents with fewer words aren't drawn.
 LEAST_WORDS = 20
 DRAWN_PERCENT = 5
@@ -45,6 +48,28 @@ def _splitter():
     return pre_tokenizers.Split(Regex(WORD), behavior="removed", invert=True)
 
 
+@lru_cache(maxsize=1)
+def _moved() -> np.ndarray:
+    """What 0 to LONG_WORD-1 zero bytes turn a checksum into, by place of each of its bytes, number of zeros and value."""
+    steps = [np.arange(256, dtype=np.uint32) << np.arange(0, 32, 8, dtype=np.uint32)[:, None]]
+    one = np.array([[crc32(b"\0", value) ^ crc32(b"\0") for value in row] for row in steps[0].tolist()], np.uint32)
+    while len(steps) < LONG_WORD:
+        last = steps[-1]
+        steps.append(one[0][last & 255] ^ one[1][last >> 8 & 255] ^ one[2][last >> 16 & 255] ^ one[3][last >> 24])
+    return np.stack(steps, axis=1).reshape(4, -1)
+
+
+def joined_checksums(first: np.ndarray, second: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """CRC-32 of first + second from the checksums of both and the byte sizes of the second."""
+    table, row = _moved(), np.minimum(sizes, LONG_WORD - 1) << 8
+    moved = (table[0].take(row + (first & 255)) ^ table[1].take(row + (first >> 8 & 255))
+             ^ table[2].take(row + (first >> 16 & 255)) ^ table[3].take(row + (first >> 24)))
+    for i in np.flatnonzero(sizes >= LONG_WORD).tolist():
+        zeros = bytes(int(sizes[i]))
+        moved[i] = crc32(zeros, int(first[i])) ^ crc32(zeros)
+    return moved ^ second
+
+
 def text_buckets(text: str) -> tuple[int, np.ndarray]:
     """(number of words, bucket of every run of one to three words) of a text."""
     from tokenizers import PreTokenizedString
@@ -53,13 +78,14 @@ def text_buckets(text: str) -> tuple[int, np.ndarray]:
     found = PreTokenizedString(text.encode("utf-8", "replace").lower().decode())
     _splitter().pre_tokenize(found)
     words = found.get_splits("original", "byte")
-    spaced = " ".join([word for word, *_ in words]).encode()
-    sizes = np.array([end - start for _, (start, end), _ in words], np.int64)
-    ends = np.cumsum(sizes + 1) - 1
-    starts = (ends - sizes).tolist()
-    ends = ends.tolist()
-    hashes = [crc32(spaced[start:end]) for run in range(LONGEST_RUN) for start, end in zip(starts, ends[run:])]
-    return len(words), (np.array(hashes, np.uint32) % BUCKETS).astype(np.uint16)
+    sizes = np.fromiter((end - start for _, (start, end), _ in words), np.int64, len(words))
+    sums = np.fromiter((crc32(word.encode()) for word, _, _ in words), np.uint32, len(words))
+    # A run is the run before it plus a blank and one more word.
+    spaced = joined_checksums(np.full(len(words), crc32(b" "), np.uint32), sums, sizes)
+    runs = [sums]
+    for size in range(1, LONGEST_RUN):
+        runs.append(joined_checksums(runs[-1][:-1], spaced[size:], sizes[size:] + 1))
+    return len(words), (np.concatenate(runs) % BUCKETS).astype(np.uint16)
 
 
 def hashed(texts: DataFrame) -> DataFrame:
