@@ -142,7 +142,8 @@ def pattern_spans(text: str) -> list[Span]:
         if start < match.start():
             found.append(("email", start, match.end()))
             last = match.end()
-    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    parts = lambda found: (part.lstrip("0") or "0" for part in found.split("."))
+    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p) < 4 and int(p) < 256 for p in parts(m[0]))]
     for match in CARD.finditer(text):
         if 12 <= len(digits := _digits(match[0])) <= 19 and _passes_luhn(digits):
             found.append(("card", *match.span()))
@@ -228,20 +229,28 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         ", ".join(f"{n} {'string' if n in ('base_sha256', 'spans') else 'long'}" for n in names))
 
 
+def masked(text: str, spans: list[Span]) -> str:
+    """``text`` with every span replaced by its kind in brackets, as in [email].
+
+    Spans that overlap are replaced as one, named after the one that starts first, or the longer if two start together.
+    """
+    parts, at = [], 0
+    for kind, start, end in sorted(spans, key=lambda span: (span[1], -span[2])):
+        if start >= at:
+            parts += [text[at:start], f"[{kind}]"]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
 def redact(docs: DataFrame) -> DataFrame:
-    """``docs`` with every span of personal data in ``text`` replaced by its kind in brackets, as in [email]."""
+    """``docs`` with every span of personal data in ``text`` replaced by its kind in brackets.  A null text stays null."""
     field = docs.sparkSession.sparkContext.broadcast(trained_field())
     at = docs.columns.index("text")
 
     def cleaned(batch: pa.RecordBatch) -> dict[str, object]:
         texts = batch.column(at).to_pylist()
-        out = []
-        for text, (base, more) in zip(texts, personal_spans([t or "" for t in texts], field.value)):
-            end = None
-            for kind, start, stop in sorted(base + more, key=lambda s: (-s[1], -s[2])):
-                stop = min(stop, end) if end is not None else stop
-                text, end = f"{text[:start]}[{kind}]{text[stop:]}", start
-            out.append(text)
+        found = personal_spans([text or "" for text in texts], field.value)
+        out = [text and masked(text, base + more) for text, (base, more) in zip(texts, found)]
         return {name: out if i == at else batch.column(i) for i, name in enumerate(batch.schema.names)}
 
     types = [None if i != at else pa.string() for i in range(len(docs.columns))]

@@ -1,9 +1,6 @@
 """Byte-level BPE by dynamic programming over the prefixes of each word, for vocabularies in tokenizers' JSON form.
 
-Merging the lowest-ranked pair first leaves every prefix of a word with exactly one last token.  An automaton over
-the vocabulary lists the tokens that end at each byte.  The last token is the one that may stand after the last
-token of the prefix before it, which a test of that pair alone decides.  The ids of a word follow from its end, by
-stepping back over the last tokens.  The work grows with a word's length, never with its square.
+Texts are split into words as the tokenizers library splits them, and each new word is solved by ``PrefixSolver``.
 """
 
 from __future__ import annotations
@@ -19,16 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.prefix_solver import PrefixSolver
 from ledgerline.llm.tables import by_batch, read_table, texts_of
 from ledgerline.llm.tokens import SPLIT_PATTERN, read_ranks
 
-#: Words, and pairs of tokens, whose results a Python worker keeps; longer words are encoded each time.
-KEPT_WORDS = 500_000
-KEPT_PAIRS = 2_000_000
+#: Words whose ids a Python worker keeps; words longer than KEPT_CHARS are encoded each time.
+KEPT_WORDS = 1_000_000
 KEPT_CHARS = 64
 
-NEVER = 1 << 62
-
 #: Character classes of the split pattern.
 CLASSES = (r"\p{L}", r"\p{N}", r"\s")
 
@@ -68,7 +63,6 @@ class PrefixEncoder:
     """Ids of texts and back, as the tokenizers library gives them for the vocabulary in ``content``."""
 
     def __init__(self, content: bytes):
-        import ahocorasick
         import regex
         from tokenizers import pre_tokenizers
         spec = json.loads(content)
@@ -83,74 +77,16 @@ class PrefixEncoder:
         self.tokens |= {number: text.encode() for text, number in self.marks.items()}
         self.decimals = {number: str(number) for number in self.tokens}
 
-        self.rank: dict[tuple[int, int], int] = {}
-        self.parts: dict[int, tuple[int, int, int]] = {}  # token: its rank and the two that it was merged from
-        for rank, pair in enumerate(model["merges"]):
-            left, right = pair.split(" ") if isinstance(pair, str) else pair
-            pair = model["vocab"][left], model["vocab"][right]
-            self.rank[pair] = rank
-            self.parts.setdefault(model["vocab"][left + right], (rank, *pair))
-        self.automaton = ahocorasick.Automaton()
-        for number, text in self.tokens.items():
-            if number in self.parts or len(text) == 1:
-                self.automaton.add_word(text.decode("latin-1"), (number, len(text)))
-        self.automaton.make_automaton()
-
+        merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+        self.solver = PrefixSolver(self.tokens, (tuple(map(model["vocab"].__getitem__, (left, right, left + right)))
+                                                 for left, right in merges))
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.exact_split = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True).pre_tokenize_str
         self.mark = re.compile("|".join(map(re.escape, sorted(self.marks, key=len, reverse=True)))) if marks else None
         self.words: dict[str, bytes] = {}
-        self.pairs: dict[tuple[int, int], bool] = {}
-
-    def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
-        """(token, rank at which it is merged into the next) from the byte at one side of ``token`` up to itself."""
-        edge, end = [], NEVER
-        while True:
-            edge.append((token, end))
-            if token not in self.parts:
-                return edge[::-1]
-            end, token = self.parts[token][0], self.parts[token][side]
-
-    def _compatible(self, left: int, right: int) -> bool:
-        """Whether merging the bytes of both tokens gives just these two, so that nothing is merged over their seam."""
-        before, after = self._edge(left, 2), self._edge(right, 1)
-        i = j = 0
-        while True:
-            (a, a_end), (b, b_end) = before[i], after[j]
-            seam = self.rank.get((a, b), NEVER)
-            if seam < a_end and seam <= b_end and seam < NEVER:  # of equal pairs, the one further left is merged first
-                return False
-            if a_end == b_end == NEVER:
-                return True
-            if a_end <= b_end:
-                i += 1
-            else:
-                j += 1
-
-    def encode_word(self, word: str) -> list[int]:
-        """The ids of one word, which no merge may leave."""
-        data = word.encode("utf-8", "replace").decode("latin-1")
-        last, sizes, pairs = [-1] * (len(data) + 1), [0] * (len(data) + 1), self.pairs
-        for end, (token, size) in self.automaton.iter(data):
-            end += 1
-            if last[end] < 0:
-                if size < end:
-                    pair = last[end - size], token
-                    if pair not in pairs:
-                        pairs[pair] = self._compatible(*pair)
-                    if not pairs[pair]:
-                        continue
-                last[end], sizes[end] = token, size
-        if len(pairs) > KEPT_PAIRS:
-            pairs.clear()
-        ids, at = [], len(data)
-        while at:
-            ids.append(last[at])
-            at -= sizes[at]
-        return ids[::-1]
 
     def _learned(self, word: str) -> bytes:
-        ids = np.array(self.encode_word(word), "<u4").tobytes()
+        ids = np.array(self.solver.encode(word.encode("utf-8", "replace")), "<u4").tobytes()
         if len(word) <= KEPT_CHARS:
             if len(self.words) >= KEPT_WORDS:
                 self.words.clear()

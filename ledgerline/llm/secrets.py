@@ -43,6 +43,10 @@ LEAD = re.compile(r"[A-Za-z0-9+/_-]{1,15}(?=[ \t]*\r?\n[ \t]*\Z)")
 STANDARD = str.maketrans("-_", "+/")
 
 COMPRESSED = re.compile(rb"\x1f\x8b\x08|x[\x01\x5e\x9c\xda]")
+#: Beyond this many nested layers, escapes within escapes are undone all at once instead of layer by layer.
+DEEP = 12
+LONGEST_ESCAPE = 9
+
 #: Compressed bytes that are unpacked at once.
 PIECE_BYTES = 4096
 #: A large unpacked layer is scanned in windows of this size, so that a crafted text can't exhaust a task's memory.
@@ -66,12 +70,15 @@ class Layer:
 
     def __init__(self, text: str, outer: Layer | None = None, starts: list[int] = (), sources: list[tuple[int, int, bool]] = ()):
         self.text, self.outer, self.starts, self.sources = text, outer, starts, sources
+        self.depth: int = outer.depth + 1 if outer else 0
 
     def place(self, start: int, end: int) -> tuple[int, int]:
         """Where the stretch came from in the original text."""
-        if self.outer is None:
-            return start, end
-        return self.outer.place(self._source(start)[0], self._source(end - 1)[1])
+        layer = self
+        while layer.outer:
+            start, end = layer._source(start)[0], layer._source(end - 1)[1]
+            layer = layer.outer
+        return start, end
 
     def _source(self, at: int) -> tuple[int, int]:
         part = bisect_right(self.starts, at) - 1
@@ -114,6 +121,29 @@ def _unescaped(layer: Layer) -> Iterator[Layer]:
         yield Layer("".join(parts), layer, starts, sources)
 
 
+def _settled(layer: Layer) -> Iterator[Layer]:
+    """The text with its escapes decoded until none is left, in one pass from the end; nothing without escapes.
+
+    What follows a character is fully decoded when its turn comes, so an escape that earlier ones uncover is
+    complete by then.  Each one decoded shortens the text, so the pass takes time in proportion to the text.
+    """
+    text, out, changed = layer.text, [], False  # out: (character, start, end) from the last to the first
+    for at in range(len(text) - 1, -1, -1):
+        character, start, end = text[at], at, at + 1
+        while character in "%\\&":
+            match = ESCAPED.match(character + "".join(item[0] for item in out[:-LONGEST_ESCAPE:-1]))
+            if not match:
+                break
+            size, changed = match.end() - 1, True
+            character, end = _character(match[0]), max(end, *(item[2] for item in out[-size:]))
+            del out[-size:]
+        out.append((character, start, end))
+    if changed:
+        out.reverse()
+        yield Layer("".join(item[0] for item in out), layer, list(range(len(out))),
+                    [(start, end, end == start + 1) for _, start, end in out])
+
+
 def _readings(runs: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
     """Neighbouring lines of base64 that may belong together, and lines that may stand alone.
 
@@ -201,7 +231,7 @@ def _unpacked(layer: Layer) -> Iterator[Layer]:
 
 
 def _inner(layer: Layer) -> Iterator[Layer]:
-    yield from _unescaped(layer)
+    yield from _unescaped(layer) if layer.depth < DEEP else _settled(layer)
     yield from _unwrapped(layer)
     if layer.outer:
         yield from _unpacked(layer)

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.prefix_solver import PrefixSolver
 from ledgerline.llm.tables import by_batch, read_table, texts_of
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -27,9 +28,15 @@ BYTE_LETTERS = 0x100
 #: Rounds of merging in one recursive query; a word that needs more goes on in the next query.
 ROUNDS = 48
 
+#: A query holds the rows of all its rounds, which longer words would fill memory with.  They are solved by their prefixes.
+LONGEST_MERGED = 20_000
+
 #: Characters of text that a task encodes and decodes at once, unless one text is longer.
 CHUNK_CHARS = 3_000_000
 
+#: Ids that one query decodes.
+DECODED_IDS = 2_000_000
+
 #: Words whose ids a Python worker keeps between batches.
 KEPT_WORDS = 1_000_000
 
@@ -98,11 +105,29 @@ def encoder(ranks: bytes) -> Callable[[str], np.ndarray]:
     return lambda text: encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4")
 
 
+def _merges(parsed: dict[bytes, int]) -> Iterator[tuple[int, int, int]]:
+    """(left, right, both): the two tokens that each longer token is merged from, in order of rank."""
+    for token, rank in sorted(parsed.items(), key=lambda item: item[1]):
+        parts = [token[i:i + 1] for i in range(len(token))]
+        while len(parts) > 2:
+            _, i = min((parsed.get(parts[i] + parts[i + 1], rank), i) for i in range(len(parts) - 1))
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        if len(parts) == 2:
+            yield parsed[parts[0]], parsed[parts[1]], rank
+
+
+@lru_cache(maxsize=1)
+def _solver(ranks: bytes) -> PrefixSolver:
+    parsed = _parsed(ranks)
+    return PrefixSolver({rank: token for token, rank in parsed.items()}, _merges(parsed))
+
+
 class WordMerger:
     """Ids of words by recursive DuckDB queries over token positions, and back."""
 
     def __init__(self, ranks: bytes):
         import duckdb
+        self.ranks = ranks
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "500MB", "temp_directory": ""})
         parsed = _parsed(ranks)
         pairs = [(parsed[token[:k]] * 65536 + parsed[token[k:]], rank) for token, rank in parsed.items()
@@ -124,6 +149,10 @@ class WordMerger:
         if len(self.words) > KEPT_WORDS:
             self.words.clear()
         listed = [word for word in words if word not in self.words]
+        for word in listed:
+            if len(word) > LONGEST_MERGED:
+                self.words[word] = np.array(_solver(self.ranks).encode(word.encode("utf-8", "replace")), "<u4").tobytes()
+        listed = [word for word in listed if len(word) <= LONGEST_MERGED]
         encoded = [word.encode("utf-8", "replace") for word in listed]
         data = np.frombuffer(b"".join(encoded), np.uint8)
         word = np.repeat(np.arange(len(listed)), [len(x) for x in encoded])
@@ -142,15 +171,16 @@ class WordMerger:
 
     def decode(self, docs: list[np.ndarray]) -> list[bytes]:
         """The bytes that each array of ids stands for."""
-        lengths = [len(ids) for ids in docs]
-        self.db.register("ids", pa.table({
-            "doc": np.repeat(np.arange(len(docs)), lengths),
-            "pos": np.arange(sum(lengths)),
-            "id": np.concatenate([*docs, np.zeros(0, "<u4")]).astype(np.int64)}))
-        found = dict(self.db.execute(DECODE_SQL).fetchall())
-        self.db.unregister("ids")
-        return [np.frombuffer(found.get(k, "").encode("utf-16-le"), "<u2").astype(np.uint8).tobytes()
-                for k in range(len(docs))]
+        doc = np.repeat(np.arange(len(docs)), [len(ids) for ids in docs])
+        ids = np.concatenate([*docs, np.zeros(0, "<u4")]).astype(np.int64)
+        letters: list[list[str]] = [[] for _ in docs]
+        for at in range(0, len(ids), DECODED_IDS):
+            part = slice(at, at + DECODED_IDS)
+            self.db.register("ids", pa.table({"doc": doc[part], "pos": np.arange(len(ids[part])), "id": ids[part]}))
+            for number, found in self.db.execute(DECODE_SQL).fetchall():
+                letters[number].append(found)
+            self.db.unregister("ids")
+        return [np.frombuffer("".join(parts).encode("utf-16-le"), "<u2").astype(np.uint8).tobytes() for parts in letters]
 
 
 def _letters(data: bytes) -> str:
