@@ -29,6 +29,8 @@ broadcast versus shuffle, so no side is broadcast without a size check.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -118,6 +120,15 @@ def product_categories(tables: ShopTables, products: DataFrame | None = None) ->
             .select("name", "meta_value"))
 
 
+def tables_of_orders(tables: ShopTables, orders: DataFrame) -> ShopTables:
+    """The source tables with only the posts, items and attributes of ``orders`` (order_id); the taxonomy stays whole."""
+    items = tables.order_items.join(orders, "order_id", "left_semi")
+    return replace(
+        tables, posts=tables.posts.join(orders.withColumnRenamed("order_id", "ID"), "ID", "left_semi"),
+        postmeta=tables.postmeta.join(orders.withColumnRenamed("order_id", "post_id"), "post_id", "left_semi"),
+        order_items=items, order_itemmeta=tables.order_itemmeta.join(items.select("order_item_id"), "order_item_id", "left_semi"))
+
+
 def extract_order_lines(tables: ShopTables, start, end, catalog: ShopTables | None = None,
                         products: DataFrame | None = None) -> DataFrame:
     """Raw order lines for orders dated in [start, end]: 37 text-valued columns.

@@ -9,29 +9,41 @@ from pyspark.sql import types as T
 
 from ledgerline.functions import format_month, normalized_text
 from ledgerline.schema import ADDRESS_KEYS, LOAD_COLUMNS, LOAD_SCHEMA, SOURCE_SCHEMAS
-from ledgerline.sinks.tables import append_rows, qualified, refuse_other_store, replace_table, store_table
+from ledgerline.sinks.blocks import append_by_store, create_store_table, kept_in_blocks
+from ledgerline.sinks.tables import (
+    new_version_path,
+    qualified,
+    refuse_other_store,
+    replace_table,
+    store_table,
+    table_exists,
+    validate_identifier,
+)
 from ledgerline.sources.tables import ShopTables, check_schema
 
 
 def route_by_store(spark: SparkSession, lines: DataFrame, base: str, folder: str,
                    database: str | None = None) -> DataFrame:
-    """Append each store's rows to its own table ``<base>_<env>``; one report row per store.
+    """Append each store's rows to its own table ``<base>_<env>``, kept in blocks of orders; one report row per store.
 
-    Every env is validated before anything is written.  The list of stores
-    (one row each) is the only data brought to the Spark driver.
+    Every env is validated before anything is written.  One write serves all stores, and its folders become
+    partitions of their tables.  The list of stores (one row each) is the only data brought to the Spark driver.
     """
-    envs = [r["_env"] for r in lines.select("_env").distinct().collect()]
-    for env in envs:
-        refuse_other_store(spark, qualified(database, store_table(base, env)), env)
+    envs = sorted(row["_env"] for row in lines.select("_env").distinct().collect() if validate_identifier(row["_env"]))
     if len({env.lower() for env in envs}) < len(envs):
-        raise ValueError(f"store names that differ only in case would share a table: {sorted(envs)}")
-    report = []
-    for env in sorted(envs):
-        table = store_table(base, env)
-        rows = append_rows(spark, qualified(database, table), lines.where(F.col("_env") == F.lit(env)),
-                           f"{folder.rstrip('/')}/{table}")
-        report.append((env, table, rows))
-    return spark.createDataFrame(report, "_env string, table_name string, rows_written bigint")
+        raise ValueError(f"store names that differ only in case would share a table: {envs}")
+    tables = {env: qualified(database, store_table(base, env)) for env in envs}
+    for env, name in tables.items():
+        refuse_other_store(spark, name, env)
+        if table_exists(spark, name) and not kept_in_blocks(spark, name):
+            raise ValueError(f"table {name} isn't kept in blocks of orders")
+    root = folder.rstrip("/")
+    for env, name in tables.items():
+        if not table_exists(spark, name):
+            create_store_table(spark, name, new_version_path(f"{root}/{store_table(base, env)}"))
+    rows = append_by_store(spark, lines, tables, new_version_path(f"{root}/routed")) if envs else {}
+    return spark.createDataFrame([(env, store_table(base, env), rows[env]) for env in envs],
+                                 "_env string, table_name string, rows_written bigint")
 
 
 # Folder of a snapshot's row counts, beside its tables.

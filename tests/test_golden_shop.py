@@ -10,6 +10,7 @@ from ledgerline.plans.conform import conform_order_lines
 from ledgerline.plans.extract import extract_order_lines
 from ledgerline.plans.sync import WindowError, handle_sync_request, sync_store
 from ledgerline.session import fresh_database_name, fresh_folder
+from ledgerline.sinks.blocks import store_lines
 from ledgerline.sinks.tables import ensure_database
 
 
@@ -41,7 +42,7 @@ def warehouse(spark):
 
 
 def _table(spark, database, env):
-    return spark.table(f"`{database}`.`order_lines_{env}`")
+    return store_lines(spark, f"`{database}`.`order_lines_{env}`")
 
 
 def test_sync_run_sequence(spark, warehouse):
