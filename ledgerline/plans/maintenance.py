@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions import format_month, normalized_text
 from ledgerline.schema import ADDRESS_KEYS, LOAD_COLUMNS, LOAD_SCHEMA, SOURCE_SCHEMAS
-from ledgerline.sinks.blocks import append_by_store, create_store_table, kept_in_blocks
+from ledgerline.sinks.blocks import BLOCK, LOAD, append_by_store, create_store_table, kept_in_blocks, replace_blocks
 from ledgerline.sinks.tables import (
     new_version_path,
     qualified,
@@ -70,20 +70,33 @@ def export_by_month(spark: SparkSession, lines: DataFrame, path: str) -> DataFra
     return written.groupBy("_env", "month").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def _belongs_to(email: str) -> Column:
+    return normalized_text("_billing_email") == F.lit(email.strip().lower())
+
+
 def erased(lines: DataFrame, email: str) -> DataFrame:
     """``lines`` with the 17 billing and shipping columns nulled on rows of the given customer."""
-    match = normalized_text("_billing_email") == F.lit(email.strip().lower())
+    match = _belongs_to(email)
     cols = [F.when(match, F.lit(None).cast("string")).otherwise(F.col(c)).alias(c) if c in ADDRESS_KEYS
             else F.col(c) for c in lines.columns]
     return lines.select(*cols)
 
 
-def erase_customer(spark: SparkSession, table: str, email: str, folder: str | None = None) -> str:
-    """Erase one customer's personal data from ``table`` by replacing its content; returns the old location.
+def erase_customer(spark: SparkSession, table: str, email: str, folder: str | None = None) -> list[str]:
+    """Erase one customer's personal data from ``table``; returns the folders that the table no longer reads.
 
-    The old location still holds the personal data: the caller must retire it.
+    A table in blocks is rewritten only where it holds the customer's orders, any other as a whole.  No file of the
+    table holds the data afterwards.  The returned folders still do; they are left for queries that are reading them,
+    and the caller must delete them once those have ended.
     """
-    return replace_table(spark, table, erased(spark.table(table), email), folder)
+    if not kept_in_blocks(spark, table):
+        return [replace_table(spark, table, erased(spark.table(table), email), folder)]
+    held = spark.table(table).where(_belongs_to(email)).select(BLOCK).distinct()
+    blocks = [row[BLOCK] for row in held.collect()]
+    old = spark.table(table).where(F.col(BLOCK).isin(blocks))
+    folders = sorted({file.rsplit("/", 1)[0] for file in old.inputFiles()}) if blocks else []
+    replace_blocks(spark, table, erased(old.drop(BLOCK, LOAD), email), blocks)
+    return folders
 
 
 def snapshot_tables(spark: SparkSession, tables: ShopTables, path: str) -> DataFrame:
