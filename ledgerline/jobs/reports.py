@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.plans import analytics, baskets, catalog, customers, models, quality
+from ledgerline.plans import analytics, baskets, catalog, customers, models, quality, recommend, tax
 from ledgerline.plans import defaults as D
 from ledgerline.plans.orders import loaded_items, loaded_lines, loaded_orders
 from ledgerline.sources.tables import read_loaded_lines, read_shop_tables
@@ -186,3 +186,18 @@ def repeat_purchase_propensity(spark: SparkSession, source_dir: str,
 def weekly_demand_forecast(spark: SparkSession, source_dir: str, horizon: int = 8) -> DataFrame:
     """Each product's forecast weekly ordered quantity for the next ``horizon`` weeks."""
     return models.weekly_demand_forecast(models.weekly_quantities(read_shop_tables(spark, source_dir)), horizon)
+
+
+def sales_tax_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales tax per tax code and currency, net of refunds."""
+    return tax.sales_tax_report(read_shop_tables(spark, source_dir))
+
+
+def acquisition_channel_value(spark: SparkSession, source_dir: str, before: str = "2021-01-01") -> DataFrame:
+    """First-year orders and value of the customers that each marketing channel won."""
+    return analytics.acquisition_channel_value(_orders(spark, source_dir, D.HISTORY_START, D.HISTORY_END), before)
+
+
+def recommend_products(spark: SparkSession, source_dir: str, cutoff: str = "2021-07-01") -> DataFrame:
+    """Five products for each customer that they hadn't bought before ``cutoff``."""
+    return recommend.recommendations_at(read_shop_tables(spark, source_dir), cutoff)

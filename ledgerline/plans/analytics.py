@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import format_month, normalized_text
+from ledgerline.operators.lines import ntz_literal
 from ledgerline.plans.conform import HISTORY_LINES_SQL, ORDER_LOAD_COLUMNS
 from ledgerline.plans.orders import loaded_items, loaded_orders
 from ledgerline.sources.tables import ShopTables
@@ -75,6 +76,26 @@ def customer_order_summary(orders: DataFrame) -> DataFrame:
                  F.max("post_date").alias("last_order_at"), F.sum("order_total").alias("value")))
 
 
+def acquisition_channel_value(orders: DataFrame, before: str, days: int = 365) -> DataFrame:
+    """Per marketing channel and currency: customers won, and their orders and order value in their first ``days`` days.
+
+    A customer belongs to the source and medium of their first order.  Only those whose first order is dated before
+    ``before`` count, so that all have had the full time.  ``customers`` covers the channel in all currencies.
+    """
+    orders = with_customer(orders).select(
+        "email", "order_id", "post_date", "order_currency", "order_total",
+        normalized_text("_afl_wc_utm_utm_source").alias("source"), normalized_text("_afl_wc_utm_utm_medium").alias("medium"))
+    first = (orders.groupBy("email").agg(F.min(F.struct("post_date", "order_id", "source", "medium")).alias("first"))
+             .where(F.col("first.post_date") < ntz_literal(before)))
+    channels = first.groupBy(F.col("first.source").alias("s"), F.col("first.medium").alias("m")).agg(F.count(F.lit(1)).alias("customers"))
+    year = F.col("post_date") < F.col("first.post_date") + F.make_dt_interval(F.lit(days))
+    value = (orders.drop("source", "medium").join(first, "email").where(year)
+             .groupBy("first.source", "first.medium", "order_currency")
+             .agg(F.count(F.lit(1)).alias("orders"), F.sum("order_total").alias("value")))
+    same = F.col("source").eqNullSafe(F.col("s")) & F.col("medium").eqNullSafe(F.col("m"))
+    return value.join(channels, same).select("source", "medium", "order_currency", "customers", "orders", "value")
+
+
 def monthly_cohort_retention(orders: DataFrame) -> DataFrame:
     """Customers of each first-order-month cohort active k months later (k = 0 is the cohort size)."""
     month_index = F.year("post_date") * 12 + F.month("post_date") - 1
@@ -169,3 +190,16 @@ ORDERS_BY_COUNTRY_SQL = f"""
 SELECT _billing_country, _shipping_country, order_currency, count(*) AS orders, sum(order_total) AS value
 FROM ({_ORDERS}) o GROUP BY ALL
 """
+
+CHANNEL_VALUE_SQL = f"""
+WITH orders AS (SELECT DISTINCT order_id, post_date, order_currency, order_total, lower(trim(_billing_email, ' ')) AS email,
+    lower(trim(_afl_wc_utm_utm_source, ' ')) AS source, lower(trim(_afl_wc_utm_utm_medium, ' ')) AS medium
+  FROM ({HISTORY_LINES_SQL}) l WHERE lower(trim(_billing_email, ' ')) <> ''),
+first AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY email ORDER BY post_date, order_id) AS n FROM orders) o
+  WHERE n = 1 AND post_date < TIMESTAMP '2021-01-01')
+SELECT f.source, f.medium, o.order_currency,
+  (SELECT count(*) FROM first c WHERE c.source IS NOT DISTINCT FROM f.source AND c.medium IS NOT DISTINCT FROM f.medium) AS customers,
+  count(*) AS orders, sum(o.order_total) AS value
+FROM orders o JOIN first f ON f.email = o.email WHERE o.post_date < f.post_date + INTERVAL 365 DAY
+GROUP BY f.source, f.medium, o.order_currency
+"""
