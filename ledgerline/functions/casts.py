@@ -42,12 +42,19 @@ def _blank_to_null(text: Column | str) -> Column:
     return F.nullif(trimmed, F.lit(""))
 
 
-# The forms of text that the load reads; blanks around it are trimmed first.  An amount has at most nine decimals.
-AMOUNT_FORM = r"\A[+-]?([0-9]+(\.[0-9]{0,9})?|\.[0-9]{1,9})([eE][+-]?[0-9]+)?\z"
+# The forms of text that the load reads; blanks around it are trimmed first.  Decimals of an amount beyond the ninth are
+# rounded, half away from zero.
+AMOUNT_FORM = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 INTEGER_FORM = r"\A[+-]?[0-9]+\z"
 TIME_FORM = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
+def is_readable(text: Column | str, type_name: str, form: str) -> Column:
+    """Whether the load reads ``text`` as ``type_name``; blank text counts as readable, since it gives NULL."""
+    blank_free = _blank_to_null(text)
+    return blank_free.isNull() | (blank_free.try_cast(type_name).isNotNull() & blank_free.rlike(form))
+
+
 def _strict(text: Column | str, type_name: str, what: str, form: str) -> Column:
     """``text`` read as ``type_name``; text that is neither blank nor readable fails the job.
 
@@ -55,9 +62,8 @@ def _strict(text: Column | str, type_name: str, what: str, form: str) -> Column:
     session's ANSI setting is.
     """
     blank_free = _blank_to_null(text)
-    value = blank_free.try_cast(type_name)
-    bad = blank_free.isNotNull() & (value.isNull() | ~blank_free.rlike(form))
-    return F.when(bad, F.raise_error(F.concat(F.lit(f"cannot read {what} from text: "), blank_free))).otherwise(value)
+    error = F.raise_error(F.concat(F.lit(f"cannot read {what} from text: "), blank_free))
+    return F.when(~is_readable(text, type_name, form), error).otherwise(blank_free.try_cast(type_name))
 
 
 def to_amount(text: Column | str) -> Column:

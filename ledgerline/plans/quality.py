@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.casts import AMOUNT_FORM, AMOUNT_TYPE, INTEGER_FORM, TIME_FORM, is_readable
 from ledgerline.functions import format_day
 from ledgerline.operators.versions import latest_per_key, latest_rows_sql, version_order_sql
 from ledgerline.schema import (
@@ -66,10 +67,6 @@ def conflicting_attribute_values(tables: ShopTables) -> DataFrame:
             .where(F.col("n_values") >= 2))
 
 
-# Shapes of the text each load cast accepts (values are trimmed first).
-AMOUNT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 AMOUNT_KEYS = {"postmeta": ("_order_shipping", "_order_total", "_order_tax"), "order_itemmeta": ("_line_total",)}
 INTEGER_KEYS = {"order_itemmeta": ("_product_id", "_variation_id", "_qty")}
 TIME_KEYS = {"postmeta": ("_paid_date",)}
@@ -84,16 +81,11 @@ def _keys_of(groups: dict[str, tuple[str, ...]]) -> Column:
 
 def uncastable_attribute_values(tables: ShopTables) -> DataFrame:
     """Attribute rows whose value the load's strict casts would reject (NULL and '' pass)."""
-    text = F.trim(F.col("meta_value"))
-    amount_ok = text.rlike(AMOUNT_PATTERN) & text.try_cast("decimal(38,9)").isNotNull()
-    integer_ok = text.rlike(INTEGER_PATTERN) & text.try_cast("bigint").isNotNull()
-    time_ok = text.rlike(TIME_PATTERN) & text.try_cast("timestamp_ntz").isNotNull()
-    blank = F.col("meta_value").isNull() | (text == F.lit(""))
-    ok = (F.when(_keys_of(AMOUNT_KEYS), amount_ok)
-          .when(_keys_of(INTEGER_KEYS), integer_ok)
-          .when(_keys_of(TIME_KEYS), time_ok))
+    ok = (F.when(_keys_of(AMOUNT_KEYS), is_readable("meta_value", AMOUNT_TYPE, AMOUNT_FORM))
+          .when(_keys_of(INTEGER_KEYS), is_readable("meta_value", "bigint", INTEGER_FORM))
+          .when(_keys_of(TIME_KEYS), is_readable("meta_value", "timestamp_ntz", TIME_FORM)))
     checked = _keys_of(AMOUNT_KEYS) | _keys_of(INTEGER_KEYS) | _keys_of(TIME_KEYS)
-    return (_meta_rows(tables).where(checked & ~blank & ~F.coalesce(ok, F.lit(False)))
+    return (_meta_rows(tables).where(checked & ~ok)
             .select("source_table", "meta_id", "entity_id", "meta_key", "meta_value"))
 
 
