@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.jobs import warehouse
 from ledgerline.plans import marts
+from ledgerline.plans.feed import line_changes
 from ledgerline.plans.maintenance import erase_customer, erased
 from ledgerline.plans.quality import compact_lines
 from ledgerline.schema import ADDRESS_KEYS
@@ -94,3 +95,11 @@ def test_no_file_of_the_table_holds_erased_data(spark):
     assert spark.read.parquet(*after).where(F.lower(F.trim("_billing_email")) == _email(email)).isEmpty()
     assert normalized(blocks.store_lines(spark, name).collect()) == normalized(erased(lines, email).collect())
     assert erase_customer(spark, name, "nobody@example.org") == []
+
+
+def test_a_feed_starts_where_the_last_one_ended(spark, tmp_path):
+    source, folder = data_dir("sf0.01"), str(tmp_path / "feed")
+    warehouse.publish_line_changes(spark, source, end="2021-07-01", folder=folder)
+    following = warehouse.publish_line_changes(spark, source, None, "2021-09-01", folder)
+    expected = line_changes(read_loaded_lines(spark, source), "2021-07-01", "2021-09-01")
+    assert following.count() and normalized(following.collect()) == normalized(expected.collect())
