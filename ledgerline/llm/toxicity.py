@@ -1,12 +1,11 @@
 """Tag toxic spans with a conditional random field and score whole documents from its marginals.
 
-Training takes a bounded sample of labelled documents, without near copies.  It counts how often words, and the
-word beginnings that inflected forms share, occur in toxic and in clean documents.  Seen with these counts, less
-what a document itself adds to them, the words of the sample are the labelled tokens on which the field is
-fitted and the document scores are calibrated.  Only the text enters a score.
-
-Almost all words say nothing about toxicity.  A stretch of such words acts on the chain as a power of one small
-matrix, so forward-backward visits just the telling words, with exact marginals, in texts of any length.
+Training takes a bounded sample of labelled documents of any length, without near copies.  It counts how often
+words, and the word beginnings that inflected forms share, occur in toxic and in clean documents.  Words that go with
+toxic documents are telling: they, and the stretches of other words between them, form the chain that the field tags.
+It sees each telling word itself, how it begins, its shape, the words beside it and its counts, less what its own
+document adds to them.  So a word can be toxic beside one neighbour and clean beside another.  Only the text enters a
+score.
 """
 
 from __future__ import annotations
@@ -26,14 +25,11 @@ from ledgerline.llm.crf import ChainModel, fit
 from ledgerline.llm.shingles import shingle_sets
 from ledgerline.llm.tables import read_table, texts_of
 
-#: Labelled documents that the model is fitted on: at most so many toxic ones and four times as many clean ones,
-#: none longer than TRAINING_CHARS characters; all words of FIELD_TEXTS of them train the field.
+#: Labelled documents that the model is fitted on: at most so many toxic ones and four times as many clean ones.
 TRAINING_TOXIC = 2000
-TRAINING_CHARS = 20_000
-FIELD_TEXTS = 600
 
-#: Telling words are a few in a thousand, so the pull of their weights towards zero must be weaker still.
-FIELD_PENALTY = 1e-6
+#: Features of a token, texts of the sample that must hold one for it to get a weight, and times the words are labelled.
+PLACES, FEATURE_TEXTS, LABELLINGS = 6, 3, 2
 
 BEGINNINGS = (5, 6)
 WORD = re.compile(r"[^\W\d_]+")
@@ -49,7 +45,7 @@ def _keys(word: str) -> list[str]:
 
 
 def words_of(text: str) -> list[str]:
-    return WORD.findall(text.lower())
+    return [word.lower() for word in WORD.findall(text)]
 
 
 def without_copies(texts: list[str]) -> list[int]:
@@ -103,10 +99,70 @@ def evidence(texts: list[str], toxic: list[int]) -> Evidence:
                     max(LEAST_EVIDENCE, 2 * log(len(hits) + 1) - 6))
 
 
+@dataclass
+class Field:
+    """A conditional random field over the telling words of a text, and one token for each stretch of other words."""
+    ids: dict[str, int]
+    chain: ChainModel
+
+    def features(self, tokens: list[tuple[str, ...]]) -> np.ndarray:
+        """The number of each feature; features that the sample didn't repeat share one number for each place."""
+        return np.array([[self.ids.get(name, place) for place, name in enumerate(token)] for token in tokens], np.int64)
+
+    def chances(self, tokens: list[tuple[str, ...]]) -> np.ndarray:
+        """Marginal chance of the toxic label for every token, by forward-backward."""
+        found, _ = self.chain.marginals(self.features(tokens)[None], np.ones((1, len(tokens)), bool))
+        return found[0, :, 1]
+
+
+def describe(words: list[str], levels: list[int]) -> tuple[list[tuple[str, ...]], list[int]]:
+    """(features of each token, position of its word or -1 for a stretch of words without evidence)."""
+    tokens, at, last = [], [], -1
+    for i in (i for i, level in enumerate(levels) if level):
+        if i > last + 1:
+            tokens.append((f"gap={min(4, (i - last - 1).bit_length())}",) + ("",) * (PLACES - 1))
+            at.append(-1)
+        word = words[i]
+        shape = "upper" if word.isupper() and len(word) > 1 else "title" if word[:1].isupper() else "lower"
+        before, after = words[i - 1] if i else "^", words[i + 1] if i + 1 < len(words) else "$"
+        tokens.append((f"level={levels[i]}", f"word={word.lower()}", f"start={word[:5].lower()}",
+                       f"shape={shape}{min(12, len(word)) // 4}", f"before={before.lower()}", f"after={after.lower()}"))
+        at.append(i)
+        last = i
+    return tokens, at
+
+
+def fit_field(chains: list[list[tuple[str, ...]]], toxic: list[int]) -> Field:
+    """Fit the field on the tokens of labelled texts.
+
+    Labels are known for texts, not for words.  At first every telling word of a toxic text counts as toxic.  Then
+    the field itself decides: words that it finds clean among their neighbours lose the label, but each toxic text
+    keeps its likeliest one.
+    """
+    seen = Counter(name for tokens in chains for name in {name for token in tokens for name in token if name})
+    names = sorted(name for name, texts in seen.items() if texts >= FEATURE_TEXTS)
+    model = Field({name: PLACES + i for i, name in enumerate(names)},
+                  ChainModel(np.zeros((PLACES + len(names), 2)), np.zeros((2, 2))))
+    chosen = [i for i, tokens in enumerate(chains) if tokens]
+    if not chosen:
+        return model
+    rows = [model.features(chains[i]) for i in chosen]
+    words = [np.array([len(token[1]) > 0 for token in chains[i]]) for i in chosen]
+    labels = [(is_word & (toxic[i] == 1)).astype(np.int64) for i, is_word in zip(chosen, words)]
+    penalty = 1 / sum(map(len, rows))
+    for _ in range(LABELLINGS):
+        model.chain = fit(rows, labels, PLACES + len(names), 2, rounds=60, penalty=penalty)
+        for k, i in enumerate(chosen):
+            if toxic[i]:
+                chances = np.where(words[k], model.chances(chains[i]), 0)
+                labels[k] = ((chances >= 0.5) | (chances == chances.max())).astype(np.int64)
+    return model
+
+
 @dataclass
 class ToxicityModel:
     evidence: Evidence
-    chain: ChainModel
+    field: Field
     slope: float = 1.0
     offset: float = 0.0
     kept: dict[str, int] = field(default_factory=dict)
@@ -117,71 +173,52 @@ class ToxicityModel:
         if level is None:
             if len(self.kept) > KEPT_WORDS:
                 self.kept.clear()
-            level = self.kept[word] = self.evidence.level(word)
+            level = self.kept[word] = self.evidence.level(word.lower())
         return level
 
     def spans(self, text: str) -> tuple[float, list[tuple[int, int, float]]]:
         """(summed log of the chance of no toxic word, [(start, end, chance)] of the telling words)."""
-        levels = list(map(self.level, words_of(text)))
+        words = WORD.findall(text)
+        levels = list(map(self.level, words))
         if not any(levels):
             return 0.0, []
-        clean, at, chances = self.clean_chance(np.array(levels))
-        where = [(m.start(), m.end()) for m in WORD.finditer(text)]
-        return clean, [(*where[i], float(p)) for i, p in zip(at, chances) if i < len(where)]
-
-    def clean_chance(self, levels: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """(log chance that no word is toxic, positions of telling words, their chances)."""
-        at = np.flatnonzero(levels)
-        if not len(at):
-            return 0.0, at, np.zeros(0)
-        chances = self.chances(levels, at)
-        return float(np.log1p(-np.minimum(chances, 1 - 1e-9)).sum()), at, chances
-
-    def chances(self, levels: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Marginal chance of the toxic label at the positions ``at``; all others have level 0."""
-        weight = np.exp(self.chain.emission)
-        values, vectors = np.linalg.eig(np.exp(self.chain.step) * weight[0])
-        scale, inverse = np.abs(values).max(), np.linalg.inv(vectors)
-
-        def stretch(words: int) -> np.ndarray:
-            return ((vectors * (values / scale) ** words) @ inverse).real
-
-        step = np.exp(self.chain.step)
-        gaps = np.diff(at) - 1
-        forward = [(weight[0] @ stretch(at[0] - 1) @ step if at[0] else np.ones(2)) * weight[levels[at[0]]]]
-        for gap, i in zip(gaps, at[1:]):
-            now = forward[-1] / forward[-1].sum() @ stretch(gap) @ step * weight[levels[i]]
-            forward.append(now)
-        backward = [stretch(len(levels) - 1 - at[-1]) @ np.ones(2)]
-        for gap, i in zip(gaps[::-1], at[:0:-1]):
-            backward.append(stretch(gap) @ step @ (weight[levels[i]] * backward[-1] / backward[-1].sum()))
-        both = np.maximum(np.array(forward) * np.array(backward[::-1]), 1e-300)
-        return both[:, 1] / both.sum(axis=1)
+        tokens, at = describe(words, levels)
+        chances = self.field.chances(tokens)
+        where = [m.span() for m in WORD.finditer(text)]
+        return clean_chance(chances, at), [(*where[i], float(p)) for i, p in zip(at, chances) if i >= 0]
 
     def score(self, clean: float) -> float:
         """Chance, from 0 to 1, that a document is labelled toxic, from its log chance of no toxic word."""
         return 1 / (1 + exp(-(self.slope * min(10.0, -clean) + self.offset)))
 
 
+def clean_chance(chances: np.ndarray, at: list[int]) -> float:
+    """Log chance that no word is toxic."""
+    return float(np.log1p(-np.minimum(chances[np.array(at) >= 0], 1 - 1e-9)).sum())
+
+
 def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
-    """A model from labelled texts.  Without toxic texts every document gets a low score."""
+    """A model from labelled texts.  Without toxic texts every document gets a low score.
+
+    The scores are calibrated on texts that the field at hand wasn't fitted on: each half is judged by the other's.
+    """
     kept = without_copies(texts)
     texts, toxic = [texts[i] for i in kept], [toxic[i] for i in kept]
     found = evidence(texts, toxic)
-    levels = [np.array([found.level(word, toxic=label, clean=1 - label) for word in words_of(text)], np.int64)
-              for text, label in zip(texts, toxic)]
-    sample = [i for i in np.argsort([-label for label in toxic], kind="stable") if len(levels[i])]
-    sample = sample[:FIELD_TEXTS // 2] + sample[FIELD_TEXTS // 2:][-FIELD_TEXTS // 2:]
-    chain = ChainModel(np.zeros((LEVELS, 2)), np.zeros((2, 2)))
-    if sample:
-        chain = fit([levels[i][:, None] for i in sample],
-                    [((levels[i] > 0) & (toxic[i] == 1)).astype(np.int64) for i in sample], LEVELS, 2, rounds=50,
-                    penalty=FIELD_PENALTY)
-        seen = np.bincount(np.concatenate([levels[i] for i in sample]), minlength=LEVELS) > 0
-        for level in np.flatnonzero(~seen[2:]) + 2:  # evidence that no sample word has counts like the next lower
-            chain.emission[level] = chain.emission[level - 1]
-    model = ToxicityModel(found, chain)
-    signals = np.array([min(10.0, -model.clean_chance(row)[0]) for row in levels])
+    chains = []
+    for text, label in zip(texts, toxic):
+        words = WORD.findall(text)
+        known = {word: found.level(word.lower(), toxic=label, clean=1 - label) for word in set(words)}
+        chains.append(describe(words, [known[word] for word in words]))
+    signals = np.zeros(len(texts))
+    for half in (0, 1):
+        # labels alternate within each half, so both hold toxic texts
+        order = sorted(range(len(texts)), key=lambda i: toxic[i])
+        judge = fit_field([chains[i][0] for i in order[half::2]], [toxic[i] for i in order[half::2]])
+        for i in order[1 - half::2]:
+            tokens, at = chains[i]
+            signals[i] = min(10.0, -clean_chance(judge.chances(tokens), at)) if tokens else 0.0
+    model = ToxicityModel(found, fit_field([tokens for tokens, _ in chains], toxic))
     model.slope, model.offset = calibrate(signals, np.array(toxic, float))
     return model
 
@@ -194,7 +231,7 @@ def calibrate(signals: np.ndarray, truth: np.ndarray) -> tuple[float, float]:
         p = 1 / (1 + np.exp(-x @ weights))
         slope = x.T @ (truth - p) - 0.1 * (weights - prior)
         weights = weights + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2), slope)
-        weights = np.clip(weights, [0.05, -8], [20, 8])
+        weights = np.clip(weights, [0.05, -20], [20, 8])
     return float(weights[0]), float(weights[1])
 
 
@@ -211,7 +248,7 @@ def train_on(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     chosen = (known.where("toxic = 1").orderBy(*order).limit(TRAINING_TOXIC)
               .unionByName(known.where("toxic = 0").orderBy(*order).limit(4 * TRAINING_TOXIC)))
     rows = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .where(F.length("text") <= TRAINING_CHARS).join(F.broadcast(chosen), "doc_id")
+            .where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
             .dropDuplicates(["doc_id"]).collect())
     rows.sort(key=lambda row: row["doc_id"])
     return train([row["text"] for row in rows], [int(row["toxic"]) for row in rows])

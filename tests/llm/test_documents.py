@@ -3,6 +3,7 @@
 import base64
 import collections
 import gzip
+import itertools
 import random
 import zlib
 
@@ -171,15 +172,39 @@ def test_cards_and_addresses_beside_other_numbers(text, kind, number):
     assert [(k, text[a:b]) for k, a, b in more] == ([(kind, number)] if number else [])
 
 
-def test_marginals_over_telling_words_equal_forward_backward():
+def test_marginals_equal_those_over_all_labellings():
     rng = np.random.default_rng(0)
-    model = crf.ChainModel(rng.normal(size=(toxicity.LEVELS, 2)), rng.normal(size=(2, 2)))
-    levels = rng.choice([0, 0, 0, 3, 7], 80)
-    levels[3] = 7
-    full, _ = model.marginals(levels[None, :, None], np.ones((1, 80), bool))
-    at = np.flatnonzero(levels)
-    found = toxicity.ToxicityModel(toxicity.Evidence({}, 0.5, 8.0), model).chances(levels, at)
-    assert np.allclose(full[0, at, 1], found)
+    names = [f"f{i}" for i in range(9)]
+    model = crf.ChainModel(rng.normal(size=(toxicity.PLACES + 9, 2)), rng.normal(size=(2, 2)))
+    tokens = [tuple(rng.choice([*names, "unseen"], toxicity.PLACES)) for _ in range(7)]
+    found = toxicity.Field({name: toxicity.PLACES + i for i, name in enumerate(names)}, model)
+    scores = model.emission[found.features(tokens)].sum(axis=1)
+    total = np.zeros((7, 2))
+    for labels in itertools.product((0, 1), repeat=7):
+        weight = np.exp(sum(scores[i, label] for i, label in enumerate(labels))
+                        + sum(model.step[pair] for pair in itertools.pairwise(labels)))
+        total[range(7), labels] += weight
+    assert np.allclose(total[:, 1] / total.sum(axis=1), found.chances(tokens))
+
+
+def test_the_next_word_decides_whether_a_word_is_toxic():
+    rng = random.Random(3)
+
+    def text(after, times=2):  # made-up words; "vilest" is toxic before "person" and harmless before "weather"
+        words = ["".join(rng.choices("aeiorstln", k=6)) for _ in range(60)]
+        for at in rng.sample(range(0, 58, 3), times):
+            words[at:at + 2] = ["vilest", after]
+        return " ".join(words)
+
+    truth = [int(i % 4 == 0) for i in range(400)]
+    texts = [text("person") if label else text("weather", 2 * (i % 8 == 1)) for i, label in enumerate(truth)]
+    model = toxicity.train(texts, truth)
+
+    def chances(after):
+        found = [(made, model.spans(made)[1]) for made in (text(after) for _ in range(20))]
+        return [chance for made, spans in found for start, end, chance in spans if made[start:end] == "vilest"]
+
+    assert len(chances("person")) == 40 and min(chances("person")) > 0.5 > max(chances("weather"))
 
 
 def _labelled(spark):
