@@ -34,6 +34,9 @@ ORDERS_PER_BLOCK = 250_000
 #: Partitions added or dropped in one statement.
 STATEMENT_PARTITIONS = 500
 
+# Loads that this process wrote: {load id: (table folder, load folder, blocks)}.
+_loads: dict[str, tuple[str, str, set[int]]] = {}
+
 WRITTEN = re.compile(rf"^(.*?/(?:{STORE}=([^/]*)/)?{BLOCK}=(-?[0-9]+))/[^/]+$")
 
 
@@ -79,18 +82,37 @@ def _alter(spark: SparkSession, name: str, action: str, partitions: Sequence[str
         spark.sql(f"ALTER TABLE {name} {action} {separator.join(partitions[at:at + STATEMENT_PARTITIONS])}")
 
 
-def _add(spark: SparkSession, name: str, load_id: str, locations: Mapping[int, str]) -> None:
-    _alter(spark, name, "ADD", [f"PARTITION ({BLOCK}={block}, {LOAD}='{load_id}') LOCATION '{location}'"
-                                for block, location in sorted(locations.items())])
+def partitions_of(spark: SparkSession, name: str) -> set[tuple[int, str]]:
+    """(block, load id) of all partitions of a table in blocks."""
+    found = (re.split("[=/]", row["partition"]) for row in spark.sql(f"SHOW PARTITIONS {name}").collect())
+    return {(int(block), load) for _, block, _, load in found}
+
+
+def add_partitions(spark: SparkSession, name: str, locations: Mapping[tuple[int, str], str]) -> None:
+    _alter(spark, name, "ADD", [f"PARTITION ({BLOCK}={block}, {LOAD}='{load}') LOCATION '{location}'"
+                                for (block, load), location in sorted(locations.items())])
+    spark.catalog.refreshTable(name.replace("`", ""))
+
+
+def drop_partitions(spark: SparkSession, name: str, partitions: Collection[tuple[int, str]]) -> None:
+    """Take partitions out of the table; their files stay."""
+    _alter(spark, name, "DROP IF EXISTS", [f"PARTITION ({BLOCK}={block}, {LOAD}='{load}')" for block, load in sorted(partitions)])
     spark.catalog.refreshTable(name.replace("`", ""))
 
 
+def loads_of_this_run(table_folder: str) -> dict[str, tuple[str, set[int]]]:
+    """{load id: (folder, blocks)} of the loads that this process appended to the table in ``table_folder``."""
+    return {load: (folder, blocks) for load, (table, folder, blocks) in _loads.items() if table == table_folder}
+
+
 def append_lines(spark: SparkSession, name: str, lines: DataFrame) -> int:
     """Append ``lines`` to a table in blocks; rows appended."""
-    load_id = uuid.uuid4().hex
+    load_id, table_folder = uuid.uuid4().hex, table_location(spark, name)
+    folder = f"{table_folder}/load-{load_id}"
     found, rows = _written(spark, lines.select(*LOAD_SCHEMA.fieldNames()).withColumn(BLOCK, block_of(orders_per_block(spark, name))),
-                           f"{table_location(spark, name)}/load-{load_id}", [BLOCK], {"rows": F.lit(True)})
-    _add(spark, name, load_id, {block: location for (_, block), location in found.items()})
+                           folder, [BLOCK], {"rows": F.lit(True)})
+    _loads[load_id] = table_folder, folder, {block for _, block in found}
+    add_partitions(spark, name, {(block, load_id): location for (_, block), location in found.items()})
     return rows["rows"]
 
 
@@ -107,7 +129,7 @@ def append_by_store(spark: SparkSession, lines: DataFrame, tables: Mapping[str,
              .withColumn(BLOCK, block_of(sizes[F.col("_env")])))
     found, rows = _written(spark, dealt, folder, [STORE, BLOCK], {env: F.col(STORE) == env for env in tables})
     for env, name in tables.items():
-        _add(spark, name, load_id, {block: location for (store, block), location in found.items() if store == env})
+        add_partitions(spark, name, {(block, load_id): location for (store, block), location in found.items() if store == env})
     return rows
 
 
@@ -118,12 +140,9 @@ def replace_blocks(spark: SparkSession, name: str, lines: DataFrame, blocks: Col
     """
     if not blocks:
         return 0
-    old = [row["partition"] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()]
+    old = partitions_of(spark, name)
     rows = append_lines(spark, name, lines)
-    wanted = {f"{BLOCK}={block}" for block in blocks}
-    gone = [re.split("[=/]", partition) for partition in old if partition.split("/")[0] in wanted]
-    _alter(spark, name, "DROP IF EXISTS", [f"PARTITION ({BLOCK}={block}, {LOAD}='{load}')" for _, block, _, load in gone])
-    spark.catalog.refreshTable(name.replace("`", ""))
+    drop_partitions(spark, name, [(block, load) for block, load in old if block in set(blocks)])
     return rows
 
 

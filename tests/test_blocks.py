@@ -15,7 +15,7 @@ from ledgerline.plans.maintenance import route_by_store
 from ledgerline.plans.sync import compact_table, sync_changed_orders, sync_store
 from ledgerline.schema import LINE_KEY
 from ledgerline.session import fresh_database_name, fresh_folder
-from ledgerline.sinks import blocks
+from ledgerline.sinks import blocks, history
 from ledgerline.sinks.tables import ensure_database, qualified
 from ledgerline.sources.tables import read_loaded_lines
 from table_checks import data_dir, normalized
@@ -121,3 +121,30 @@ def test_changed_missed_and_deleted_orders(spark, db):
         (6, 61, "Unknown", False), (6, 62, "Unknown", False), (7, 71, "Completed", True)}
     sync_changed_orders(spark, replace(tables, posts=posts), "EN", database=database, now=now)
     assert normalized(blocks.store_lines(spark, name).collect()) == normalized(rows)
+
+
+def test_a_faulty_load_is_undone_and_its_files_go(spark, db):
+    database, folder = db
+    name = qualified(database, "order_lines_EN")
+    lines = read_loaded_lines(spark, data_dir("sf0.01")).where("_env = 'EN'")
+    blocks.create_store_table(spark, name, f"{folder}/lines", block_size=500)
+    empty = history.record_version(spark, name)
+    blocks.append_lines(spark, name, latest_per_key(lines, list(LINE_KEY)))
+    before, files = normalized(blocks.store_lines(spark, name).collect()), _files(spark, name)
+    good = history.record_version(spark, name, at=EDITED)
+    faulty = blocks.store_lines(spark, name).where("order_id % 500 < 20").withColumns(
+        {"_batched_at": F.lit(EDITED).cast("timestamp_ntz"), "order_total": F.lit(None).cast("decimal(38,9)")})
+    blocks.append_lines(spark, name, faulty)
+    compact_table(spark, name, LINE_KEY)
+    assert normalized(blocks.store_lines(spark, name).collect()) != before
+    wrong = {path for _, path, _ in _files(spark, name) - files}
+    with pytest.raises(ValueError):
+        history.remove_other_versions(spark, name, good)
+    history.restore_version(spark, name, good)
+    assert _files(spark, name) == files and normalized(blocks.store_lines(spark, name).collect()) == before
+    assert wrong and all(map(os.path.exists, wrong))
+    assert history.remove_other_versions(spark, name, good) == []
+    assert not any(map(os.path.exists, wrong)) and _files(spark, name) == files
+    assert [row["version"] for row in history.table_versions(spark, name).collect()] == [good]
+    with pytest.raises(ValueError):
+        history.restore_version(spark, name, empty)
