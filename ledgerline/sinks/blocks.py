@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.versions import compact_versions
 from ledgerline.schema import LOAD_SCHEMA
-from ledgerline.sinks.tables import table_exists, table_location
+from ledgerline.sinks.tables import table_exists, table_location, with_columns_of
 
 BLOCK, LOAD = "order_block", "load_id"
 STORE = "_store"
@@ -109,8 +109,8 @@ def append_lines(spark: SparkSession, name: str, lines: DataFrame) -> int:
     """Append ``lines`` to a table in blocks; rows appended."""
     load_id, table_folder = uuid.uuid4().hex, table_location(spark, name)
     folder = f"{table_folder}/load-{load_id}"
-    found, rows = _written(spark, lines.select(*LOAD_SCHEMA.fieldNames()).withColumn(BLOCK, block_of(orders_per_block(spark, name))),
-                           folder, [BLOCK], {"rows": F.lit(True)})
+    dealt = with_columns_of(spark.table(name), lines, (BLOCK, LOAD)).withColumn(BLOCK, block_of(orders_per_block(spark, name)))
+    found, rows = _written(spark, dealt, folder, [BLOCK], {"rows": F.lit(True)})
     _loads[load_id] = table_folder, folder, {block for _, block in found}
     add_partitions(spark, name, {(block, load_id): location for (_, block), location in found.items()})
     return rows["rows"]
@@ -168,7 +168,7 @@ def upsert_lines(spark: SparkSession, name: str, updates: DataFrame, keys: Seque
     blocks = [row[0] for row in updates.select(block_of(orders_per_block(spark, name))).distinct().collect()]
     current = spark.table(name).where(F.col(BLOCK).isin(blocks)).drop(BLOCK, LOAD)
     kept = current.join(updates.select(*keys), list(keys), "left_anti").select(*current.columns)
-    replace_blocks(spark, name, kept.unionByName(updates), blocks)
+    replace_blocks(spark, name, kept.unionByName(updates, allowMissingColumns=True), blocks)
 
 
 def kept_in_blocks(spark: SparkSession, name: str) -> bool:

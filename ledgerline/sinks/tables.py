@@ -13,10 +13,13 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.schema import LOAD_COLUMNS
+
 IDENTIFIER = re.compile(r"[A-Za-z0-9_]+")
 
 
@@ -80,6 +83,15 @@ def create_table(spark: SparkSession, name: str, df: DataFrame, folder: str) ->
     return int(observed.get["rows"])
 
 
+def with_columns_of(target: DataFrame, df: DataFrame, leave_out: Collection[str] = ()) -> DataFrame:
+    """``df`` in the columns of ``target``; columns that ``df`` lacks and a table was given later are null."""
+    fields = [f for f in target.schema.fields if f.name not in leave_out]
+    absent = [f.name for f in fields if f.name not in df.columns and f.name in LOAD_COLUMNS]
+    if absent:
+        raise ValueError(f"rows lack the columns {absent}")
+    return df.select(*(F.col(f"`{f.name}`") if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in fields))
+
+
 def append_rows(spark: SparkSession, name: str, df: DataFrame, folder: str | None = None) -> int:
     """Append ``df`` to table ``name``, creating it under ``folder`` if missing; rows appended."""
     if not table_exists(spark, name):
@@ -88,7 +100,7 @@ def append_rows(spark: SparkSession, name: str, df: DataFrame, folder: str | Non
         return create_table(spark, name, df, folder)
     target = spark.table(name)
     observed = Observation()
-    counted = df.select(*target.columns).observe(observed, F.count(F.lit(1)).alias("rows"))
+    counted = with_columns_of(target, df).observe(observed, F.count(F.lit(1)).alias("rows"))
     counted.write.format("parquet").mode("append").saveAsTable(name.replace("`", ""))
     spark.catalog.refreshTable(name.replace("`", ""))
     return int(observed.get["rows"])

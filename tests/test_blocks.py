@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from golden_shop import shop
 from ledgerline.operators.versions import latest_per_key
 from ledgerline.plans.maintenance import route_by_store
+from ledgerline.plans import widen
 from ledgerline.plans.sync import compact_table, sync_changed_orders, sync_store
 from ledgerline.schema import LINE_KEY
 from ledgerline.session import fresh_database_name, fresh_folder
 from ledgerline.sinks import blocks, history
 from ledgerline.sinks.tables import ensure_database, qualified
-from ledgerline.sources.tables import read_loaded_lines
+from ledgerline.sources.tables import read_loaded_lines, read_shop_tables
 from table_checks import data_dir, normalized
 
 EDITED = dt.datetime(2021, 12, 5)
@@ -148,3 +149,22 @@ def test_a_faulty_load_is_undone_and_its_files_go(spark, db):
     assert [row["version"] for row in history.table_versions(spark, name).collect()] == [good]
     with pytest.raises(ValueError):
         history.restore_version(spark, name, empty)
+
+
+def test_a_widened_table_takes_old_loads_and_keeps_its_values(spark, db):
+    database, folder = db
+    name = qualified(database, "order_lines_EN")
+    lines = read_loaded_lines(spark, data_dir("sf0.01")).where("_env = 'EN'")
+    postmeta = read_shop_tables(spark, data_dir("sf0.01")).postmeta
+    blocks.create_store_table(spark, name, f"{folder}/lines", block_size=500)
+    blocks.append_lines(spark, name, lines.where("order_id % 2 = 0"))
+    widen.widen_table(spark, name, postmeta, "EN")
+    once = normalized(blocks.store_lines(spark, name).collect())
+    assert sum(row["customer_user"] is not None for row in spark.table(name).collect()) > 0
+    widen.widen_table(spark, name, postmeta, "EN")
+    assert normalized(blocks.store_lines(spark, name).collect()) == once
+    blocks.append_lines(spark, name, lines.where("order_id % 2 = 1"))
+    found = normalized(blocks.store_lines(spark, name).collect())
+    assert once <= found and found.total() == lines.where("order_id IS NOT NULL").count()
+    compact_table(spark, name, LINE_KEY)
+    assert blocks.store_lines(spark, name).count() == latest_per_key(lines, list(LINE_KEY)).count()
