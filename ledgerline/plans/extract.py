@@ -20,18 +20,20 @@ already partitioned.  The date window is a typed predicate on ``posts`` that
 Parquet and JDBC scans receive as a pushed filter.  The category map is
 reduced to distinct product-id texts before the taxonomy joins, and the
 taxonomy link list is made distinct first so the final result needs no
-further de-duplication.  Attribute rows are limited to the window's posts and
-items by semi-joins before the pivots, so a daily run doesn't pivot the whole
-history.  Join strategies
-are left to the planner: its size estimate (and AQE's runtime sizes) decide
-broadcast versus shuffle, so no side is broadcast without a size check.
+further de-duplication.  Before the pivots, attribute rows are limited to the
+classes of ids that the window's posts and items fall in, so a daily run
+doesn't pivot the whole history.  There are a fixed number of classes, so this
+list stays small however long the window is.  Lists of ids that grow with the
+history are merged, not broadcast: the planner's size estimate comes from
+compressed files, which hold ids in far fewer bytes than memory does.  Other
+joins are left to the planner.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import decode_status, read_integer
@@ -49,16 +51,21 @@ from ledgerline.schema import (
 from ledgerline.sources.tables import ShopTables
 
 
-# One post can hold a large share of all attribute rows (a payment retry loop), so its rows are spread over this
-# many join keys when a window's rows are picked.
-POST_SALTS = 8
+# Ids are dealt into this many classes to pick a window's rows.  A day's orders fall in few of them.
+ID_CLASSES = 2 ** 17
 
 
-def _rows_of_posts(meta: DataFrame, posts: DataFrame) -> DataFrame:
-    """The attribute rows of ``posts``, picked before the pivot; the planner broadcasts the ids of a short window."""
-    ids = posts.select(F.col("ID").alias("post_id"), F.explode(F.sequence(F.lit(0), F.lit(POST_SALTS - 1))).alias("salt"))
-    salted = meta.withColumn("salt", F.pmod(F.hash("meta_key", "meta_value"), F.lit(POST_SALTS)))
-    return salted.join(ids, ["post_id", "salt"], "left_semi").drop("salt")
+def _class_of(id_column: str) -> Column:
+    return F.pmod(F.xxhash64(id_column), F.lit(ID_CLASSES))
+
+
+def _rows_near(rows: DataFrame, id_column: str, ids: DataFrame) -> DataFrame:
+    """The ``rows`` whose id shares its class with one of ``ids`` (a single column).
+
+    These are all rows of ``ids`` and few others, which a later join on the id itself must drop.
+    """
+    classes = ids.select(_class_of(ids.columns[0]).alias("id_class")).distinct()
+    return rows.withColumn("id_class", _class_of(id_column)).join(F.broadcast(classes), "id_class", "left_semi").drop("id_class")
 
 
 def order_attributes(tables: ShopTables, start=None, end=None) -> DataFrame:
@@ -67,9 +74,9 @@ def order_attributes(tables: ShopTables, start=None, end=None) -> DataFrame:
     meta = tables.postmeta.select("post_id", "meta_key", "meta_value")
     if start is not None and end is not None:
         posts = in_window(posts, "post_date", start, end)
-        meta = _rows_of_posts(meta, posts)
+        meta = _rows_near(meta, "post_id", posts.select("ID"))
     wide = pivot_attributes(meta, "post_id", ORDER_ATTRIBUTES)
-    joined = posts.join(wide, posts["ID"] == wide["post_id"], "inner")
+    joined = posts.hint("merge").join(wide, posts["ID"] == wide["post_id"], "inner")
     columns = {c: F.col(c) for _, c in ORDER_ATTRIBUTES}
     columns["id"] = F.col("ID")
     columns["post_date"] = F.col("post_date")
@@ -78,21 +85,24 @@ def order_attributes(tables: ShopTables, start=None, end=None) -> DataFrame:
 
 
 def item_attributes(tables: ShopTables, posts: DataFrame | None = None) -> DataFrame:
-    """One row per order item with at least one attribute row, optionally only items of ``posts``; values stay text."""
+    """One row per order item with at least one attribute row; values stay text.
+
+    With ``posts``, most items of other posts are left out; a join with the orders drops the rest.
+    """
     items = tables.order_items.select("order_id", "order_item_id", "order_item_name", "order_item_type")
     meta = tables.order_itemmeta.select("order_item_id", "meta_key", "meta_value")
     if posts is not None:
-        items = items.join(posts.select(F.col("ID").alias("order_id")), "order_id", "left_semi")
-        meta = meta.join(items.select("order_item_id"), "order_item_id", "left_semi")
+        items = _rows_near(items, "order_id", posts.select("ID"))
+        meta = _rows_near(meta, "order_item_id", items.select("order_item_id"))
     wide = pivot_attributes(meta, "order_item_id", ITEM_ATTRIBUTES)
-    return items.join(wide, "order_item_id", "inner").select("order_id", *ITEM_COLUMNS)
+    return items.hint("merge").join(wide, "order_item_id", "inner").select("order_id", *ITEM_COLUMNS)
 
 
 def ordered_product_ids(tables: ShopTables) -> DataFrame:
     """Distinct ``_product_id`` texts of items that belong to a shop order of any date."""
-    orders = tables.posts.where(F.col("post_type") == F.lit(ORDER_POST_TYPE)).select("ID")
+    orders = tables.posts.where(F.col("post_type") == F.lit(ORDER_POST_TYPE)).select("ID").hint("merge")
     items = tables.order_items.select("order_item_id", "order_id")
-    order_items = items.join(orders, items["order_id"] == orders["ID"], "left_semi").select("order_item_id")
+    order_items = items.join(orders, items["order_id"] == orders["ID"], "left_semi").select("order_item_id").hint("merge")
     product_rows = (tables.order_itemmeta
                     .where((F.col("meta_key") == F.lit("_product_id")) & F.col("meta_value").isNotNull())
                     .select("order_item_id", "meta_value"))

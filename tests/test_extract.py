@@ -17,6 +17,7 @@ from ledgerline.plans.extract import (
     extracted_lines_sql,
     item_attributes,
     order_attributes,
+    ordered_product_ids,
     product_categories,
 )
 from ledgerline.schema import EXTRACT_COLUMNS, LOAD_SCHEMA
@@ -98,3 +99,12 @@ def test_typed_columns_can_be_filtered(spark, folder):
                           ("_product_id", 105), ("_variation_id", 0), ("paid_date", dt.datetime(2020, 1, 1))]:
         expected = sum(row[column] is not None and row[column] > bound for row in rows)
         assert lines.where(F.col(column) > F.lit(bound)).count() == expected, column
+
+
+def test_a_window_broadcasts_no_list_of_its_orders_or_items(spark):
+    tables = read_shop_tables(spark, data_dir("sf0.01"))
+    window = tables.posts.where("post_date >= '2018-01-01'")
+    for df in (order_attributes(tables, "2018-01-01", "2021-12-01"), item_attributes(tables, window), ordered_product_ids(tables)):
+        plan = df._jdf.queryExecution().executedPlan().toString().splitlines()
+        sent = [below for line, below in zip(plan, plan[1:]) if "BroadcastExchange" in line]
+        assert all("HashAggregate(keys=[id_class" in line for line in sent), sent
