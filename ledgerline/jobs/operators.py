@@ -59,9 +59,12 @@ def completed_shop_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def posts_with_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Posts joined to their attribute rows (posts without any drop out)."""
+    """Posts joined to their attribute rows (posts without any drop out).
+
+    A task looks posts up in a hash table instead of sorting both sides, as one post can hold a tenth of all attribute rows.
+    """
     t = read_shop_tables(spark, source_dir)
-    return t.posts.join(t.postmeta, t.posts["ID"] == t.postmeta["post_id"], "inner")
+    return t.posts.hint("shuffle_hash").join(t.postmeta, t.posts["ID"] == t.postmeta["post_id"], "inner")
 
 
 def items_with_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
