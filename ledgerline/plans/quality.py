@@ -101,14 +101,22 @@ def attribute_key_profile(tables: ShopTables) -> DataFrame:
                  F.max("n").alias("max_per_entity")))
 
 
+def _ids_in(rows: DataFrame, id_column: str) -> DataFrame:
+    """Each id of ``rows`` once, to test whether an entity has rows.
+
+    One post can hold a tenth of all attribute rows; they become one row in the tasks that read them.
+    """
+    return rows.select(id_column).distinct().hint("merge")
+
+
 def extract_dropouts(tables: ShopTables) -> DataFrame:
     """Orders and items the extract drops because they have no attribute row at all."""
     orders = tables.posts.where(F.col("post_type").isin(ORDER_POST_TYPE, REFUND_POST_TYPE)).select("ID")
-    meta = tables.postmeta.select("post_id")
+    meta = _ids_in(tables.postmeta, "post_id")
     lone_orders = (orders.join(meta, orders["ID"] == meta["post_id"], "left_anti")
                    .select(F.lit("order").alias("kind"), F.col("ID").alias("entity_id"), F.col("ID").alias("order_id")))
     items = tables.order_items.select("order_item_id", "order_id")
-    lone_items = (items.join(tables.order_itemmeta.select("order_item_id"), "order_item_id", "left_anti")
+    lone_items = (items.join(_ids_in(tables.order_itemmeta, "order_item_id"), "order_item_id", "left_anti")
                   .select(F.lit("item").alias("kind"), F.col("order_item_id").alias("entity_id"), "order_id"))
     return lone_orders.unionByName(lone_items)
 
@@ -165,10 +173,10 @@ def orders_needing_backfill(tables: ShopTables, store_lines: DataFrame, cursor:
     before = F.col("post_date") < F.lit(cursor).cast("timestamp_ntz")
     orders = (tables.posts.where((F.col("post_type") == F.lit(ORDER_POST_TYPE)) & before)
               .select(F.col("ID").alias("order_id"), "post_date", "post_modified"))
-    with_meta = orders.join(tables.postmeta.select(F.col("post_id").alias("order_id")), "order_id", "left_semi")
+    with_meta = orders.join(_ids_in(tables.postmeta.withColumnRenamed("post_id", "order_id"), "order_id"), "order_id", "left_semi")
     items = tables.order_items.select("order_item_id", "order_id").join(
-        tables.order_itemmeta.select("order_item_id"), "order_item_id", "left_semi")
-    candidates = with_meta.join(items.select("order_id"), "order_id", "left_semi")
+        _ids_in(tables.order_itemmeta, "order_item_id"), "order_item_id", "left_semi")
+    candidates = with_meta.join(_ids_in(items, "order_id"), "order_id", "left_semi")
     last = store_lines.groupBy("order_id").agg(F.max("_batched_at").alias("last_batched_at"))
     joined = candidates.join(last, "order_id", "left")
     reason = (F.when(F.col("last_batched_at").isNull(), F.lit("never_loaded"))

@@ -2,6 +2,8 @@
 
 from table_checks import data_dir
 from ledgerline.jobs.operators import posts_with_attributes
+from ledgerline.plans.quality import extract_dropouts
+from ledgerline.sources import read_shop_tables
 
 
 def _plan(df):
@@ -11,3 +13,9 @@ def _plan(df):
 def test_posts_are_looked_up_without_sorting_their_attributes(spark):
     plan = _plan(posts_with_attributes(spark, data_dir("sf0.01")))
     assert "ShuffledHashJoin" in plan and "BuildLeft" in plan and "Sort " not in plan
+
+
+def test_dropouts_join_each_attribute_owner_once(spark):
+    plan = _plan(extract_dropouts(read_shop_tables(spark, data_dir("sf0.01"))))
+    assert "BroadcastExchange" not in plan
+    assert "keys=[post_id" in plan and "keys=[order_item_id" in plan
