@@ -35,7 +35,8 @@ def widened(lines: DataFrame, postmeta: DataFrame, env: str) -> DataFrame:
     values = picked_attributes(postmeta, "post_id", [key for key, _, _ in FURTHER_COLUMNS.values()]).select(
         F.col("post_id").alias("_order"), *(_read(*source).alias(name) for name, source in FURTHER_COLUMNS.items()))
     old = lines.drop(*FURTHER_COLUMNS)
-    return (old.join(values, F.when(F.col("_env") == env, F.col("order_id")) == F.col("_order"), "left")
+    # The order id alone deals out the rows: a key that is null for other stores' lines would bring those to one task.
+    return (old.join(values, (F.col("order_id") == F.col("_order")) & (F.col("_env") == env), "left")
             .select(*old.columns, *FURTHER_COLUMNS))
 
 
