@@ -131,12 +131,15 @@ def product_categories(tables: ShopTables, products: DataFrame | None = None) ->
 
 
 def tables_of_orders(tables: ShopTables, orders: DataFrame) -> ShopTables:
-    """The source tables with only the posts, items and attributes of ``orders`` (order_id); the taxonomy stays whole."""
-    items = tables.order_items.join(orders, "order_id", "left_semi")
+    """The source tables with only the posts and items of ``orders`` (order_id), to extract their lines.
+
+    Attribute rows of most other orders are left out, and the extract drops the rest; the taxonomy stays whole.
+    """
+    items = tables.order_items.join(orders.hint("merge"), "order_id", "left_semi")
     return replace(
-        tables, posts=tables.posts.join(orders.withColumnRenamed("order_id", "ID"), "ID", "left_semi"),
-        postmeta=tables.postmeta.join(orders.withColumnRenamed("order_id", "post_id"), "post_id", "left_semi"),
-        order_items=items, order_itemmeta=tables.order_itemmeta.join(items.select("order_item_id"), "order_item_id", "left_semi"))
+        tables, posts=tables.posts.join(orders.withColumnRenamed("order_id", "ID").hint("merge"), "ID", "left_semi"),
+        postmeta=_rows_near(tables.postmeta, "post_id", orders),
+        order_items=items, order_itemmeta=_rows_near(tables.order_itemmeta, "order_item_id", items.select("order_item_id")))
 
 
 def extract_order_lines(tables: ShopTables, start, end, catalog: ShopTables | None = None,

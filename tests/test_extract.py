@@ -19,6 +19,7 @@ from ledgerline.plans.extract import (
     order_attributes,
     ordered_product_ids,
     product_categories,
+    tables_of_orders,
 )
 from ledgerline.schema import EXTRACT_COLUMNS, LOAD_SCHEMA
 from ledgerline.sources import read_shop_tables
@@ -108,3 +109,12 @@ def test_a_window_broadcasts_no_list_of_its_orders_or_items(spark):
         plan = df._jdf.queryExecution().executedPlan().toString().splitlines()
         sent = [below for line, below in zip(plan, plan[1:]) if "BroadcastExchange" in line]
         assert all("HashAggregate(keys=[id_class" in line for line in sent), sent
+
+
+def test_picking_orders_broadcasts_no_list_of_them(spark):
+    tables = read_shop_tables(spark, data_dir("sf0.01"))
+    part = tables_of_orders(tables, tables.posts.select(F.col("ID").alias("order_id")))
+    for df in (part.posts, part.postmeta, part.order_items, part.order_itemmeta):
+        plan = df._jdf.queryExecution().executedPlan().toString().splitlines()
+        sent = [below for line, below in zip(plan, plan[1:]) if "BroadcastExchange" in line]
+        assert all("HashAggregate(keys=[id_class" in line for line in sent), sent
