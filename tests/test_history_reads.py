@@ -31,6 +31,7 @@ def assert_broadcasts_no_multiplied_rows(df):
     reports.customer_order_summary,
     reports.daily_revenue_by_category,
     reports.monthly_cohort_retention,
+    reports.order_facts,
 ], ids=lambda job: job.__name__)
 def test_jobs_broadcast_no_multiplied_orders(spark, job):
     assert_broadcasts_no_multiplied_rows(job(spark, data_dir("sf0.01")))
