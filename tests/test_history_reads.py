@@ -33,6 +33,7 @@ def assert_broadcasts_no_multiplied_rows(df):
     reports.monthly_cohort_retention,
     reports.order_facts,
     reports.orders_by_country,
+    reports.payment_method_mix,
 ], ids=lambda job: job.__name__)
 def test_jobs_broadcast_no_multiplied_orders(spark, job):
     assert_broadcasts_no_multiplied_rows(job(spark, data_dir("sf0.01")))
