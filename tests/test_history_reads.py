@@ -34,6 +34,7 @@ def assert_broadcasts_no_multiplied_rows(df):
     reports.order_facts,
     reports.orders_by_country,
     reports.payment_method_mix,
+    reports.top_products_per_month,
 ], ids=lambda job: job.__name__)
 def test_jobs_broadcast_no_multiplied_orders(spark, job):
     assert_broadcasts_no_multiplied_rows(job(spark, data_dir("sf0.01")))
