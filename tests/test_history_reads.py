@@ -10,7 +10,7 @@ import re
 import pytest
 from table_checks import data_dir
 
-from ledgerline.jobs import reports
+from ledgerline.jobs import operators, reports
 
 
 def _below(plan, at):
@@ -30,6 +30,7 @@ def assert_broadcasts_no_multiplied_rows(df):
     reports.acquisition_channel_value,
     reports.customer_order_summary,
     reports.daily_revenue_by_category,
+    operators.window_order_amounts,
     reports.monthly_cohort_retention,
     reports.order_facts,
     reports.orders_by_country,
