@@ -31,6 +31,7 @@ def assert_broadcasts_no_multiplied_rows(df):
     reports.customer_order_summary,
     reports.daily_revenue_by_category,
     operators.window_order_amounts,
+    operators.window_item_integers,
     reports.monthly_cohort_retention,
     reports.order_facts,
     reports.orders_by_country,
