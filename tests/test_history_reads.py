@@ -10,7 +10,7 @@ import re
 import pytest
 from table_checks import data_dir
 
-from ledgerline.jobs import operators, reports
+from ledgerline.jobs import loading, operators, reports
 
 
 def _below(plan, at):
@@ -32,6 +32,7 @@ def assert_broadcasts_no_multiplied_rows(df):
     reports.daily_revenue_by_category,
     operators.window_order_amounts,
     operators.window_item_integers,
+    loading.order_lines_extract,
     reports.monthly_cohort_retention,
     reports.order_facts,
     reports.orders_by_country,
