@@ -37,6 +37,7 @@ def assert_broadcasts_no_multiplied_rows(df):
     reports.order_facts,
     reports.orders_by_country,
     reports.payment_method_mix,
+    operators.renamed_extract,
     reports.top_products_per_month,
 ], ids=lambda job: job.__name__)
 def test_jobs_broadcast_no_multiplied_orders(spark, job):
