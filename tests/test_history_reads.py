@@ -38,6 +38,7 @@ def assert_broadcasts_no_multiplied_rows(df):
     reports.orders_by_country,
     reports.payment_method_mix,
     operators.renamed_extract,
+    reports.reconcile_source_and_loaded,
     reports.top_products_per_month,
 ], ids=lambda job: job.__name__)
 def test_jobs_broadcast_no_multiplied_orders(spark, job):
