@@ -11,6 +11,8 @@ import pytest
 from table_checks import data_dir
 
 from ledgerline.jobs import loading, operators, reports
+from ledgerline.plans import sync
+from ledgerline.sources.tables import read_shop_tables
 
 
 def _below(plan, at):
@@ -43,3 +45,27 @@ def assert_broadcasts_no_multiplied_rows(df):
 ], ids=lambda job: job.__name__)
 def test_jobs_broadcast_no_multiplied_orders(spark, job):
     assert_broadcasts_no_multiplied_rows(job(spark, data_dir("sf0.01")))
+
+
+def _backfill(spark, tables):
+    sync.sync_store(spark, tables, "EN", "2018-01-01", "2021-12-01")
+
+
+def _request(spark, tables):
+    sync.handle_sync_request(spark, {"auth": {"env": "EN"}, "start": "2018-01-01", "end": "2021-12-01"}, tables)
+
+
+def _stopped_backfill(spark, tables):
+    sync.sync_store(spark, tables, "EN", "2018-01-01", "2021-12-01", compact=False)
+
+
+@pytest.mark.parametrize("load", [
+    _request,
+])
+def test_loads_broadcast_no_multiplied_orders(spark, monkeypatch, load):
+    batches = []
+    monkeypatch.setattr(sync, "load_lines", lambda spark, name, lines, folder: batches.append(lines) or 0)
+    monkeypatch.setattr(sync, "compact_table", lambda *args: None)
+    load(spark, read_shop_tables(spark, data_dir("sf0.01")))
+    assert len(batches) == 1
+    assert_broadcasts_no_multiplied_rows(batches[0])
