@@ -62,6 +62,7 @@ def _stopped_backfill(spark, tables):
 @pytest.mark.parametrize("load", [
     _request,
     _backfill,
+    _stopped_backfill,
 ])
 def test_loads_broadcast_no_multiplied_orders(spark, monkeypatch, load):
     batches = []
